@@ -42,7 +42,8 @@ def _ddl(fields) -> str:
     return ", ".join(f"`{f}` STRING" for f in fields)
 
 
-def _normalized_header(line):
+def header_key(line):
+    """A header line without byte-order mark or trailing CR, in lower case."""
     no_bom = F.regexp_replace(line, "^\ufeff", "")
     return F.lower(F.regexp_replace(no_bom, "\r\\z", ""))
 
@@ -85,7 +86,7 @@ def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
         per_split.select("source_file", "_start", "_first", before.alias("_before"), header.alias("_hdr"))
         .withColumn(
             "_before",
-            F.when(_normalized_header(F.col("_hdr")) == expected, F.col("_before")).otherwise(F.raise_error(bad)),
+            F.when(header_key(F.col("_hdr")) == expected, F.col("_before")).otherwise(F.raise_error(bad)),
         )
         .drop("_hdr")
     )
