@@ -27,7 +27,7 @@ from trafficlens.plans import reports as R
 from trafficlens.session import work_dir
 from trafficlens.sources import parquet_store as P
 from trafficlens.sources.csv_logs import read_log_folder
-from trafficlens.sources.request_log_sink import append_request_log
+from trafficlens.sources import request_log_sink as sink
 from trafficlens.sources.synthetic import synthetic_web_log as make_synthetic
 
 
@@ -352,5 +352,5 @@ def ingest_finished_requests(spark, tables_dir, folder: str | None = None):
     """Convert finished requests to log lines, append them, read them back typed."""
     folder = folder or work_dir(spark, "request-log")
     records = to_request_records(table(spark, tables_dir, "finished_requests"))
-    append_request_log(records, folder)
+    sink.append_request_log(records, folder)
     return type_log(read_log_folder(spark, folder, S.REQUEST_LOG_FIELDS))
