@@ -27,7 +27,7 @@ from trafficlens import schema as S
 
 # Accepted timestamp text: date, 'T' or space, time, optional fraction of 1-6
 # digits, optional 'Z' or +HH:MM / -HH:MM offset.
-TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 # Accepted integer text: optional sign, then ASCII decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -39,14 +39,14 @@ def _col(c) -> Column:
 
 
 def parse_timestamp(text) -> Column:
-    """Zone-less timestamp from log text, NULL when the text is not valid."""
+    """Zone-less timestamp from log text, NULL when the text is not valid.
+
+    The pattern fixes the shape; the cast to ``timestamp_ntz`` then checks
+    the calendar and keeps the wall-clock time of text with an offset, so
+    one regular expression per value suffices.
+    """
     t = F.trim(_col(text))
-    normalized = F.concat(
-        F.regexp_extract(t, TIMESTAMP_PATTERN, 1),
-        F.lit(" "),
-        F.regexp_extract(t, TIMESTAMP_PATTERN, 2),
-    )
-    return F.when(t.rlike(TIMESTAMP_PATTERN), normalized.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_int(text) -> Column:

@@ -74,16 +74,19 @@ class PathIndex:
 
 def fit_path_index(df: DataFrame) -> PathIndex:
     """Number the paths of ``df`` by falling frequency, ties by code point."""
-    counts = df.groupBy(S.PATH).agg(F.count(F.lit(1)).alias("count"))
+    counts = reliable_checkpoint(df.groupBy(S.PATH).agg(F.count(F.lit(1)).alias("count")))
+    stats = counts.agg(
+        F.count(S.PATH).alias("n"),
+        F.sum(F.length(S.PATH)).alias("chars"),
+        F.sum(F.when(F.col(S.PATH).isNull(), F.col("count"))).alias("nulls"),
+    ).first()
     known = counts.where(F.col(S.PATH).isNotNull())
     numbered = global_row_numbers(known, [F.desc("count"), F.asc(S.PATH)], "_rn")
     table = reliable_checkpoint(
         numbered.select(S.PATH, "count", (F.col("_rn") - 1).cast("double").alias("path_index"))
     )
-    stats = table.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(S.PATH)).alias("chars")).first()
-    nulls = counts.where(F.col(S.PATH).isNull()).agg(F.sum("count").alias("n")).first()["n"]
     spare = int(stats["n"])
-    return PathIndex(table, spare, spare * 32 + int(stats["chars"] or 0) * 4, int(nulls or 0))
+    return PathIndex(table, spare, spare * 32 + int(stats["chars"] or 0) * 4, int(stats["nulls"] or 0))
 
 
 @dataclass

@@ -134,11 +134,9 @@ def fit(train: DataFrame, spec: ModelSpec) -> FittedModel:
         array_to_vector(scaler.features()).alias("_vec"),
         "label",
         *(["weight"] if spec.weighted else []),
-    ).persist()
-    try:
-        model = _estimator(spec).fit(vectors)
-    finally:
-        vectors.unpersist()
+    )
+    # MLlib caches its own blocks of training instances for the iterations.
+    model = _estimator(spec).fit(vectors)
     return FittedModel(spec, path_index, scaler, model)
 
 
@@ -148,9 +146,11 @@ class Evaluation:
 
     fitted: FittedModel
     scored_test: DataFrame
+    cached: tuple[DataFrame, ...] = ()
 
     def close(self) -> None:
-        self.scored_test.unpersist()
+        for df in (self.scored_test, *self.cached):
+            df.unpersist()
 
     def __enter__(self) -> Evaluation:
         return self
@@ -160,13 +160,24 @@ class Evaluation:
 
 
 def train_and_score(typed: DataFrame, spec: ModelSpec) -> Evaluation:
-    """Split, fit on the training rows and score the test rows (cached)."""
+    """Split, fit on the training rows and score the test rows (cached).
+
+    The typed and labelled examples are cached once, narrowed to the
+    columns the model and its report read, because fitting the numbering,
+    the scaler and the estimator and scoring each read them again.
+    """
     data = examples(typed, spec)
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    fitted = fit(train, spec)
-    scored = fitted.score(test).persist()
-    return Evaluation(fitted, scored)
+    keep = [S.PATH, S.STATUS, S.LATENCY, "label", "split", *[c for c in ("hour", "weight") if c in data.columns]]
+    data = data.select(*keep).persist()
+    try:
+        train = data.where(F.col("split") == "train")
+        test = data.where(F.col("split") == "test")
+        fitted = fit(train, spec)
+        scored = fitted.score(test).persist()
+    except Exception:
+        data.unpersist()
+        raise
+    return Evaluation(fitted, scored, (data,))
 
 
 def with_spec(name: str, **changes) -> ModelSpec:

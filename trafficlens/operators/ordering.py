@@ -13,6 +13,12 @@
    table with one row per partition, which is small enough to broadcast.
 
 The result carries inclusive running sums in the global order.
+
+Inputs are small derived tables (one row per path, per score), so they are
+materialised once first.  When the table has at most ``LOCAL_LIMIT`` rows,
+a checked bound, a single ordered window computes the sums in one task,
+which is cheaper than the partition offsets; beyond the bound the
+distributed form runs.
 """
 
 from __future__ import annotations
@@ -25,12 +31,15 @@ from pyspark.sql import functions as F
 from trafficlens.session import reliable_checkpoint
 
 PARTITION_COL = "_range_part"
+# Largest table whose running totals are computed in one ordered task.
+LOCAL_LIMIT = 1_000_000
 
 
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
     values: dict[str, Column],
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Add inclusive running sums of ``values`` in the global ``order``.
 
@@ -38,7 +47,10 @@ def running_totals(
     exact and deterministic.  ``values`` maps output names to numeric
     expressions summed in that order.
     """
-    tagged = df.withColumns({f"_v_{k}": v for k, v in values.items()})
+    tagged = reliable_checkpoint(df.withColumns({f"_v_{k}": v for k, v in values.items()}))
+    if tagged.count() <= local_limit:
+        upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return tagged.select(*df.columns, *[F.sum(f"_v_{k}").over(upto).alias(k) for k in values])
     ranged = reliable_checkpoint(
         tagged.orderBy(*order).withColumn(PARTITION_COL, F.spark_partition_id())
     )
@@ -59,6 +71,8 @@ def running_totals(
     )
 
 
-def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Number rows 1, 2, ... in a total ``order``, with distributed work."""
-    return running_totals(df, order, {name: F.lit(1).cast("bigint")})
+def global_row_numbers(
+    df: DataFrame, order: Sequence[Column], name: str = "row_number", local_limit: int = LOCAL_LIMIT
+) -> DataFrame:
+    """Number rows 1, 2, ... in a total ``order``."""
+    return running_totals(df, order, {name: F.lit(1).cast("bigint")}, local_limit)

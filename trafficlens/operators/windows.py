@@ -30,9 +30,10 @@ RANK_COLUMNS = (S.PATH, S.LATENCY, "rank")
 MOVING_COLUMNS = (S.TIMESTAMP, S.PATH, S.LATENCY, "moving_avg_response_time_ms")
 
 # Target rows per time bucket of the moving mean, and a cap on the number of
-# buckets so that the per-bucket table stays small enough to broadcast.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
+# buckets so that the per-bucket table (three numbers per bucket) stays small
+# enough to broadcast.  At the cap, 10^12 rows give 10^7 rows per bucket.
+ROWS_PER_BUCKET = 50_000
+MAX_BUCKETS = 100_000
 
 
 def _measured(df: DataFrame, text_col: str) -> tuple[DataFrame, int]:
@@ -94,7 +95,8 @@ def with_time_buckets(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
         return base.withColumn("_b", F.when(ts.isNull(), F.lit(-1)).otherwise(F.lit(0)))
     micros = _micros(ts)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = base.agg(F.percentile_approx(micros, probs, max(10_000, 10 * buckets)).alias("q")).first()["q"]
+    accuracy = min(1_000_000, max(10_000, 10 * buckets))
+    cuts = base.agg(F.percentile_approx(micros, probs, accuracy).alias("q")).first()["q"]
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_m", outputCol="_bd", handleInvalid="keep")
     return (
