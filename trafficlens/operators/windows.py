@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
+from trafficlens.functions.clock import epoch_micros
 from trafficlens.session import join_small, reliable_checkpoint
 
 RANK_COLUMNS = (S.PATH, S.LATENCY, "rank")
@@ -75,11 +76,6 @@ def latency_top_n_per_path(typed: DataFrame, n: int = 3) -> DataFrame:
     return _join_ranks(typed, rank_table(typed).where(F.col("rank") <= n))
 
 
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a zone-less timestamp, without any zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def with_time_buckets(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_b``, a time bucket id from approximate timestamp quantiles.
 
@@ -93,7 +89,7 @@ def with_time_buckets(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
     buckets = max(1, min(MAX_BUCKETS, -(-int(n) // rows_per_bucket)))
     if buckets == 1:
         return base.withColumn("_b", F.when(ts.isNull(), F.lit(-1)).otherwise(F.lit(0)))
-    micros = _micros(ts)
+    micros = epoch_micros(ts)
     probs = [i / buckets for i in range(1, buckets)]
     accuracy = min(1_000_000, max(10_000, 10 * buckets))
     cuts = base.agg(F.percentile_approx(micros, probs, accuracy).alias("q")).first()["q"]
