@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
+from trafficlens.session import spread_for_reuse
 from trafficlens.operators.features import (
     PathIndex,
     Standardizer,
@@ -130,10 +131,12 @@ def fit(train: DataFrame, spec: ModelSpec) -> FittedModel:
     path_index = fit_path_index(train)
     indexed = path_index.transform(train)
     scaler = fit_standardizer(indexed, spec.features)
-    vectors = indexed.select(
-        array_to_vector(scaler.features()).alias("_vec"),
-        "label",
-        *(["weight"] if spec.weighted else []),
+    vectors = spread_for_reuse(
+        indexed.select(
+            array_to_vector(scaler.features()).alias("_vec"),
+            "label",
+            *(["weight"] if spec.weighted else []),
+        )
     )
     # MLlib caches its own blocks of training instances for the iterations.
     model = _estimator(spec).fit(vectors)
@@ -168,7 +171,7 @@ def train_and_score(typed: DataFrame, spec: ModelSpec) -> Evaluation:
     """
     data = examples(typed, spec)
     keep = [S.PATH, S.STATUS, S.LATENCY, "label", "split", *[c for c in ("hour", "weight") if c in data.columns]]
-    data = data.select(*keep).persist()
+    data = spread_for_reuse(data.select(*keep)).persist()
     try:
         train = data.where(F.col("split") == "train")
         test = data.where(F.col("split") == "test")
@@ -201,7 +204,7 @@ def cluster_requests(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     kept = typed.where(F.col(S.STATUS).isNotNull() & F.col(S.LATENCY).isNotNull())
     indexed = path_index.transform(kept.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY))
     scaler = fit_standardizer(indexed, CLUSTER_FEATURES)
-    vectors = indexed.withColumn("_vec", array_to_vector(scaler.features())).persist()
+    vectors = spread_for_reuse(indexed.withColumn("_vec", array_to_vector(scaler.features()))).persist()
     try:
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_vec", predictionCol="_raw"

@@ -39,13 +39,14 @@ FROM {log}
 """
 
 # The whole traffic report as one long table from one GROUPING SETS pass.
-# The scalar rows come from a global aggregate over the per-path groups, so
-# they exist even when the log is empty.
+# The total grouping set becomes the two scalar rows; an empty log has no
+# total group, so the last branch adds NULL scalars when no row exists.
 TRAFFIC_REPORT_SQL = """
 WITH groups AS (
   SELECT
     CASE WHEN GROUPING(path) = 0 THEN 'requests_by_path'
-         ELSE 'requests_by_status_code' END AS section,
+         WHEN GROUPING(status_code) = 0 THEN 'requests_by_status_code'
+         ELSE 'total' END AS section,
     CASE WHEN GROUPING(path) = 0 THEN path
          ELSE CAST(status_code AS STRING) END AS key,
     COUNT(*) AS count,
@@ -53,19 +54,25 @@ WITH groups AS (
     COUNT(response_time_ms) AS lat_n,
     SUM(CASE WHEN status_code >= 400 THEN 1 ELSE 0 END) AS errors
   FROM {log}
-  GROUP BY GROUPING SETS ((path), (status_code))
+  GROUP BY GROUPING SETS ((path), (status_code), ())
 ),
-totals AS (
-  SELECT try_divide(SUM(lat_sum), SUM(lat_n)) AS mean_latency,
-         try_divide(SUM(errors), SUM(count)) AS rate
+report AS (
+  SELECT r.section, r.key, r.count, r.value
   FROM groups
-  WHERE section = 'requests_by_path'
+  LATERAL VIEW inline(
+    CASE WHEN section = 'total' THEN array(
+        named_struct('section', 'average_response_time', 'key', CAST(NULL AS STRING),
+                     'count', CAST(NULL AS BIGINT), 'value', CAST(try_divide(lat_sum, lat_n) AS DOUBLE)),
+        named_struct('section', 'error_rate', 'key', CAST(NULL AS STRING),
+                     'count', CAST(NULL AS BIGINT), 'value', CAST(try_divide(errors, count) AS DOUBLE)))
+    ELSE array(named_struct('section', section, 'key', key, 'count', count, 'value', CAST(NULL AS DOUBLE)))
+    END) r AS section, key, count, value
+  UNION ALL
+  SELECT section, CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE)
+  FROM VALUES ('average_response_time'), ('error_rate') AS scalars(section)
+  WHERE NOT EXISTS (SELECT 1 FROM {log})
 )
-SELECT section, key, count, CAST(NULL AS DOUBLE) AS value FROM groups
-UNION ALL
-SELECT 'average_response_time', CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(mean_latency AS DOUBLE) FROM totals
-UNION ALL
-SELECT 'error_rate', CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(rate AS DOUBLE) FROM totals
+SELECT * FROM report
 ORDER BY
   CASE section WHEN 'requests_by_path' THEN 1 WHEN 'requests_by_status_code' THEN 2
                WHEN 'average_response_time' THEN 3 ELSE 4 END,

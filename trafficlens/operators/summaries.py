@@ -142,54 +142,55 @@ def partial_counts(typed: DataFrame, keys, error_status: int = ERROR_STATUS) ->
     )
 
 
+TOTAL_SECTION = "_total"
+_EMPTY_SCALARS = [(MEAN_SECTION, None, None, None), (RATE_SECTION, None, None, None)]
+_REPORT_SCHEMA = "section string, key string, count bigint, value double"
+
+
+def _row(section, key, count, value):
+    return F.struct(
+        (F.lit(section) if isinstance(section, str) else section).alias("section"),
+        key.cast("string").alias("key"),
+        count.cast("bigint").alias("count"),
+        value.cast("double").alias("value"),
+    )
+
+
 def report_from_partials(partials: DataFrame, with_method: bool = False) -> DataFrame:
     """The long report ``(section, key, count, value)`` from partial figures.
 
-    Requests per path and per status (and per method for the request log)
-    come from one pass: each row is expanded into one ``(section, key)`` pair
-    per grouping and all groups are aggregated together, so the input is
-    read and shuffled once, with map-side partial aggregation.  The scalar
-    rows, mean latency and error rate, are derived from the per-path groups,
-    which partition the rows exactly; a global aggregate always yields one
-    row, so the scalars are present (and NULL) even for an empty log.
+    One ``GROUPING SETS`` aggregate computes every figure: one set per
+    report section plus the empty set for the totals, so the input is read
+    and shuffled once, with map-side partial aggregation.  The total group
+    turns into the two scalar rows, mean latency and error rate.  An empty
+    input has no total group, so two NULL scalar rows are added when the
+    input has no row at all; that check reads at most one row.
     """
-    pairs = [
-        F.struct(F.lit(PATH_SECTION).alias("section"), F.col(S.PATH).alias("key")),
-        F.struct(F.lit(STATUS_SECTION).alias("section"), F.col(S.STATUS).cast("string").alias("key")),
-    ]
-    if with_method:
-        pairs.append(F.struct(F.lit(METHOD_SECTION).alias("section"), F.col(S.METHOD).alias("key")))
-    expanded = partials.select(F.inline(F.array(*pairs)), "_count", "_lat_sum", "_lat_n", "_errors")
-    groups = expanded.groupBy("section", "key").agg(
+    keys = [S.PATH, S.STATUS] + ([S.METHOD] if with_method else [])
+    sections = [PATH_SECTION, STATUS_SECTION] + ([METHOD_SECTION] if with_method else [])
+    groups = partials.groupingSets([[k] for k in keys] + [[]], *keys).agg(
         F.sum("_count").alias("count"),
         F.sum("_lat_sum").alias("_lat_sum"),
         F.sum("_lat_n").alias("_lat_n"),
         F.sum("_errors").alias("_errors"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
     )
-    group_rows = groups.select("section", "key", "count", F.lit(None).cast("double").alias("value"))
-    scalars = groups.where(F.col("section") == PATH_SECTION).agg(
-        F.try_divide(F.sum("_lat_sum"), F.sum("_lat_n")).alias("_mean"),
-        F.try_divide(F.sum("_errors"), F.sum("count")).alias("_rate"),
-    )
-    scalar_rows = scalars.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit(MEAN_SECTION).alias("section"),
-                    F.lit(None).cast("string").alias("key"),
-                    F.lit(None).cast("bigint").alias("count"),
-                    F.col("_mean").cast("double").alias("value"),
-                ),
-                F.struct(
-                    F.lit(RATE_SECTION).alias("section"),
-                    F.lit(None).cast("string").alias("key"),
-                    F.lit(None).cast("bigint").alias("count"),
-                    F.col("_rate").cast("double").alias("value"),
-                ),
-            )
-        )
+    section = F.lit(TOTAL_SECTION)
+    key = F.lit(None).cast("string")
+    for k, name in reversed(list(zip(keys, sections))):
+        grouped_here = F.col(f"_g_{k}") == 0
+        section = F.when(grouped_here, F.lit(name)).otherwise(section)
+        key = F.when(grouped_here, F.col(k).cast("string")).otherwise(key)
+    null = F.lit(None)
+    scalar_rows = F.array(
+        _row(MEAN_SECTION, null, null, F.try_divide(F.col("_lat_sum"), F.col("_lat_n"))),
+        _row(RATE_SECTION, null, null, F.try_divide(F.col("_errors"), F.col("count"))),
     )
-    return order_report(group_rows.unionByName(scalar_rows))
+    group_row = F.array(_row(section, key, F.col("count"), null))
+    rows = groups.select(F.inline(F.when(section == TOTAL_SECTION, scalar_rows).otherwise(group_row)))
+    blank = partials.sparkSession.createDataFrame(_EMPTY_SCALARS, _REPORT_SCHEMA)
+    blank = blank.where(~partials.select(F.lit(1)).exists())
+    return order_report(rows.unionByName(blank))
 
 
 def traffic_report(typed: DataFrame, with_method: bool = False, error_status: int = ERROR_STATUS) -> DataFrame:

@@ -76,23 +76,37 @@ def latency_top_n_per_path(typed: DataFrame, n: int = 3) -> DataFrame:
     return _join_ranks(typed, rank_table(typed).where(F.col("rank") <= n))
 
 
+# Quantiles computed together with the row count; enough cut points for
+# COARSE_BUCKETS buckets come out of that one pass.
+COARSE_BUCKETS = 1000
+
+
 def with_time_buckets(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_b``, a time bucket id from approximate timestamp quantiles.
 
     Bucket ids increase with time and NULL timestamps form bucket -1, which
     sorts first.  The number of buckets grows with the row count, up to
-    ``MAX_BUCKETS``; cut points are collected once, so every later read of
-    the plan assigns the same buckets.
+    ``MAX_BUCKETS``.  One aggregate pass gives the count and the cut points
+    for up to ``COARSE_BUCKETS`` buckets; only larger inputs take a second
+    pass for finer cut points.  Cut points are collected once, so every
+    later read of the plan assigns the same buckets.
     """
     ts = F.col(S.TIMESTAMP)
-    n = base.agg(F.count(ts).alias("n")).first()["n"]
-    buckets = max(1, min(MAX_BUCKETS, -(-int(n) // rows_per_bucket)))
+    micros = epoch_micros(ts)
+    coarse = [i / COARSE_BUCKETS for i in range(1, COARSE_BUCKETS)]
+    row = base.agg(
+        F.count(ts).alias("n"), F.percentile_approx(micros, coarse, 10 * COARSE_BUCKETS).alias("q")
+    ).first()
+    buckets = max(1, min(MAX_BUCKETS, -(-int(row["n"]) // rows_per_bucket)))
     if buckets == 1:
         return base.withColumn("_b", F.when(ts.isNull(), F.lit(-1)).otherwise(F.lit(0)))
-    micros = epoch_micros(ts)
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = min(1_000_000, max(10_000, 10 * buckets))
-    cuts = base.agg(F.percentile_approx(micros, probs, accuracy).alias("q")).first()["q"]
+    if buckets <= COARSE_BUCKETS:
+        step = COARSE_BUCKETS / buckets
+        cuts = [row["q"][round(i * step) - 1] for i in range(1, buckets)]
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        accuracy = min(1_000_000, 10 * buckets)
+        cuts = base.agg(F.percentile_approx(micros, probs, accuracy).alias("q")).first()["q"]
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_m", outputCol="_bd", handleInvalid="keep")
     return (

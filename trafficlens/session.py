@@ -54,6 +54,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread_for_reuse(df: DataFrame) -> DataFrame:
+    """Spread a table that iterative jobs will read many times over every core.
+
+    A small input read from one file block sits in one or two partitions,
+    so each pass of an iterative fit would use one or two cores.  When
+    ``df`` has fewer partitions than the session has cores it is
+    redistributed once before it is cached; larger inputs already have more
+    partitions than cores and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str, small_bytes: int) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only when its measured size fits.
 
