@@ -140,3 +140,18 @@ def test_clusters_invariants(spark, small_tables):
     samples = models.cluster_samples(clustered, 10).collect()
     assert len(samples) == 10 and all(r["cluster"] == 0 for r in samples)
     clustered.unpersist()
+
+
+def test_feature_pipeline_fits_on_training_rows_only(spark, synthetic):
+    from trafficlens.operators.features import FeaturePipeline, labelled_log, train_side
+
+    data = labelled_log(synthetic).withColumn("train", train_side(S.REQUEST_ID))
+    fitted = FeaturePipeline.fit(data.where("train"), ("path_index", S.LATENCY))
+    out = fitted.transform(data)
+    stats = out.groupBy("train").agg(
+        F.avg(F.col("features")[1]).alias("m"), F.stddev_samp(F.col("features")[1]).alias("s")
+    )
+    by_side = {r["train"]: (r["m"], r["s"]) for r in stats.collect()}
+    assert by_side[True][0] == pytest.approx(0.0, abs=1e-9)
+    assert by_side[True][1] == pytest.approx(1.0, abs=1e-9)
+    assert abs(by_side[False][0]) < 0.1

@@ -125,6 +125,23 @@ def fit_standardizer(df: DataFrame, columns) -> Standardizer:
     return Standardizer(columns, means, stds)
 
 
+@dataclass
+class FeaturePipeline:
+    """Path numbering and scaler fitted on one table, applied unchanged to others."""
+
+    path_index: PathIndex
+    scaler: Standardizer
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns) -> FeaturePipeline:
+        path_index = fit_path_index(df)
+        return cls(path_index, fit_standardizer(path_index.transform(df), columns))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``path_index`` and the standardised ``features`` array."""
+        return self.path_index.transform(df).withColumn("features", self.scaler.features())
+
+
 def assemble_features(typed: DataFrame, path_index: PathIndex | None = None) -> DataFrame:
     """``(request_id, features, dropped_rows)`` for rows with status and latency.
 

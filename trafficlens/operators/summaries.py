@@ -25,16 +25,29 @@ def mean_of(c) -> Column:
     return F.try_divide(F.sum(_c(c)), F.count(_c(c)))
 
 
+def order_by_frequency(groups: DataFrame, key: str, count: str = "count") -> DataFrame:
+    """Sort grouped counts by count descending, ties by key ascending, NULL last."""
+    return groups.orderBy(F.desc(count), F.asc_nulls_last(key))
+
+
+def order_by_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort ascending by ``keys`` with NULLs first, as the windowed reports are listed."""
+    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
+
+
+def select_columns(df: DataFrame, columns) -> DataFrame:
+    """Narrow to ``columns`` and rename: a list of names, or a mapping name -> alias."""
+    if isinstance(columns, dict):
+        return df.select(*[F.col(c).alias(a) for c, a in columns.items()])
+    return df.select(*columns)
+
+
 def count_by(df: DataFrame, key: str) -> DataFrame:
     """``(key, count)`` per distinct key value, NULL being its own group.
 
     Sorted by count descending, ties by key ascending with NULL last.
     """
-    return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.desc("count"), F.asc_nulls_last(key))
-    )
+    return order_by_frequency(df.groupBy(key).agg(F.count(F.lit(1)).alias("count")), key)
 
 
 def requests_by_path(typed: DataFrame) -> DataFrame:

@@ -95,6 +95,26 @@ def error_rate_by_path(spark, tables_dir):
     return SU.error_rate_by_path(typed_web_log(spark, tables_dir))
 
 
+def order_by_frequency(spark, tables_dir):
+    """Requests per user, most frequent first: the frequency order on its own."""
+    users = web_log(spark, tables_dir).groupBy(S.USER_ID).agg(F.count(F.lit(1)).alias("count"))
+    return SU.order_by_frequency(users, S.USER_ID)
+
+
+def order_by_keys(spark, tables_dir):
+    """In-path latency ranks listed by path, then rank."""
+    return SU.order_by_keys(W.latency_rank(typed_web_log(spark, tables_dir)), S.PATH, "rank")
+
+
+def select_columns(spark, tables_dir):
+    """The typed log narrowed to path, status and latency."""
+    return SU.select_columns(typed_web_log(spark, tables_dir), [S.PATH, S.STATUS, S.LATENCY])
+
+
+def cached_log(spark, tables_dir):
+    return R.cached_figures(typed_web_log(spark, tables_dir), 200)
+
+
 # --- SQL forms -------------------------------------------------------------------
 
 def sql_requests_by_path(spark, tables_dir):
@@ -178,11 +198,17 @@ def class_weights(spark, tables_dir):
 def train_fitted_features(spark, tables_dir):
     spec = models.PRESETS["error_lr"]
     data = models.examples(typed_web_log(spark, tables_dir), spec)
-    train = data.where(F.col("split") == "train")
+    fitted = FE.FeaturePipeline.fit(data.where(F.col("split") == "train"), spec.features)
     test = data.where(F.col("split") == "test")
-    path_index = FE.fit_path_index(train)
-    scaler = FE.fit_standardizer(path_index.transform(train), spec.features)
-    return path_index.transform(test).select(S.REQUEST_ID, "path_index", scaler.features().alias("features"))
+    return fitted.transform(test).select(S.REQUEST_ID, "path_index", "features")
+
+
+def feature_pipeline(spark, tables_dir):
+    """Numbering and scaling fitted on training rows, applied to every row."""
+    spec = models.PRESETS["error_lr"]
+    data = models.examples(typed_web_log(spark, tables_dir), spec)
+    fitted = FE.FeaturePipeline.fit(data.where(F.col("split") == "train"), spec.features)
+    return fitted.transform(data).select(S.REQUEST_ID, "split", "path_index", "features")
 
 
 # --- clustering --------------------------------------------------------------------

@@ -21,7 +21,14 @@ from trafficlens.operators import metrics as M
 from trafficlens.operators import models
 from trafficlens.operators.sql import sql_traffic_report
 from trafficlens.functions.columns import grade_with_udf
-from trafficlens.operators.summaries import count_by, requests_by_grade, traffic_report
+from trafficlens.operators.summaries import (
+    count_by,
+    error_rate,
+    mean_latency,
+    requests_by_grade,
+    row_counts,
+    traffic_report,
+)
 from trafficlens.operators.windows import windows_report
 from trafficlens.session import reliable_checkpoint
 from trafficlens.sources.parquet_store import scan_parquet, scan_partition, write_partitioned
@@ -34,7 +41,7 @@ MODEL_REPORT_SCHEMA = (
 
 
 @contextlib.contextmanager
-def cached(df: DataFrame):
+def cached_log(df: DataFrame):
     """Keep ``df`` cached inside the block and release it afterwards, also on failure."""
     df = df.persist()
     try:
@@ -43,6 +50,27 @@ def cached(df: DataFrame):
         df.unpersist()
 
 
+cached = cached_log
+
+
+def cached_figures(typed: DataFrame, status: int = 200) -> DataFrame:
+    """Several figures computed as separate actions over one cached log.
+
+    Row counts (all, one status, each class), mean latency and error rate,
+    each its own job, all reading the cached log instead of the source.
+    """
+    spark = typed.sparkSession
+    with cached_log(typed) as log:
+        counts = row_counts(log, status).first().asDict()
+        mean = mean_latency(log).first()[0]
+        rate = error_rate(log).first()[0]
+    return spark.createDataFrame(
+        [(counts["total_rows"], counts["status_rows"], counts["error_rows"], counts["non_error_rows"], mean, rate)],
+        "total_rows bigint, status_rows bigint, error_rows bigint, non_error_rows bigint, "
+        "average_response_time_ms double, error_rate double",
+    )
+
+
 def report_traffic(typed: DataFrame) -> DataFrame:
     """Requests per path and status, mean latency and error rate."""
     return traffic_report(typed)
