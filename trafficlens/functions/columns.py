@@ -110,8 +110,9 @@ def filter_rows(df: DataFrame, conditions=None) -> DataFrame:
     """
     if conditions is None:
         conditions = [(S.STATUS, 200), (S.PATH, "/catalog")]
-    predicate = F.lit(True)
     for column, value in conditions:
         other = value if isinstance(value, Column) else F.lit(value)
-        predicate = predicate & (F.col(column) == other)
-    return df.where(F.coalesce(predicate, F.lit(False)))
+        # A filter drops rows whose condition is NULL, so each equality is
+        # its own conjunct and can be pushed into the scan.
+        df = df.where(F.col(column) == other)
+    return df
