@@ -68,22 +68,22 @@ def test_rank_ties_and_nulls(spark):
     assert top == sorted([("/a", 300, 1), ("/a", 300, 1), (None, 5, 1), (None, 5, 1)], key=str)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 2, 1000])
-def test_moving_average_frames(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 2, 4])
+def test_moving_average_frames(spark, partitions):
     start = [(i, T0 + dt.timedelta(seconds=i), "u", f"/p{i}", 200, v) for i, v in enumerate((10, 20, 60, 100))]
-    got = W.latency_moving_average(log(spark, start), rows_per_bucket).orderBy("timestamp").collect()
+    got = W.latency_moving_average(log(spark, start), partitions).orderBy("timestamp").collect()
     assert [r[3] for r in got] == [10.0, 15.0, 30.0, 60.0]
     sparse = [(i, T0 + dt.timedelta(days=3 * i), "u", "/", 200, v) for i, v in enumerate((10, 20, 60, 100))]
-    got = W.latency_moving_average(log(spark, sparse), rows_per_bucket).orderBy("timestamp").collect()
+    got = W.latency_moving_average(log(spark, sparse), partitions).orderBy("timestamp").collect()
     assert [r[3] for r in got] == [10.0, 15.0, 30.0, 60.0]
     nulls = [(i, T0 + dt.timedelta(seconds=i), "u", "/", 200, v) for i, v in enumerate((10, None, 30))]
-    got = W.latency_moving_average(log(spark, nulls), rows_per_bucket).orderBy("timestamp").collect()
+    got = W.latency_moving_average(log(spark, nulls), partitions).orderBy("timestamp").collect()
     assert [r[3] for r in got] == [10.0, 10.0, 20.0]
 
 
 def test_moving_average_equal_timestamps_and_null_time(spark):
     # Several rows in one second, a NULL timestamp and a NULL latency, in
-    # shuffled order: the result is the same for every bucket size.
+    # shuffled order: the result is the same for every partition count.
     rows = [
         (1, T0, "u", "/b", 200, 30),
         (2, T0, "u", "/a", 200, 20),
@@ -103,8 +103,8 @@ def test_moving_average_equal_timestamps_and_null_time(spark):
         (T0 + dt.timedelta(seconds=1), "/a", None, 25.0),
         (T0 + dt.timedelta(hours=5), "/a", 70, 50.0),
     ]
-    for per_bucket in (1, 2, 3, 100):
-        got = W.latency_moving_average(df, per_bucket).collect()
+    for partitions in (1, 2, 3, 7):
+        got = W.latency_moving_average(df, partitions).collect()
         got = sorted((tuple(r) for r in got), key=lambda r: (r[0] is not None, r[0] or T0, r[1] is not None, r[1] or "", r[2] or 0))
         assert [(a, b, c) for a, b, c, _ in got] == [(a, b, c) for a, b, c, _ in expected]
         assert [d for *_, d in got] == pytest.approx([d for *_, d in expected])

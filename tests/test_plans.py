@@ -55,9 +55,10 @@ def test_traffic_report_scans_the_log_once(spark, small_tables):
     assert len(full_scans) == 1
 
 
-def test_moving_average_shuffles_by_time_bucket(spark, small_tables):
+def test_windows_avoid_single_partition_shuffles(spark, small_tables):
     typed = typed_log(spark.read.parquet(os.path.join(small_tables, "web_log.parquet")))
-    plan = plan_of(W.latency_moving_average(typed, rows_per_bucket=100))
-    assert "hashpartitioning(_b" in plan
+    moving = W.latency_moving_average(typed, 4)
+    assert moving.rdd.getNumPartitions() == 4
+    assert "SinglePartition" not in plan_of(moving)
     rank_plan = plan_of(W.latency_rank(typed))
     assert "Window" not in rank_plan.split("BroadcastExchange")[0]

@@ -10,31 +10,29 @@ counted per ``(path, latency)``.  A request's rank is one plus the number of
 rows of its path with a strictly greater latency, a running sum over the
 much smaller pair table; the ranks then join back to the rows.
 
-**Moving mean.** Rows are cut into time buckets at approximate quantiles of
-the timestamp, so buckets hold similar row counts however bursty the
-traffic.  The window runs per bucket; only the first two rows of a bucket
-need the last two rows before it, which come from a table with one row per
-bucket.
+**Moving mean.** Rows are range-partitioned on the full order key plus a
+unique tie-breaker, so partitions hold similar row counts however bursty
+the traffic, even when one timestamp (or one exact copy of a row) holds a
+third of the log.  That partitioning is checkpointed once, so every later
+read sees the same boundaries.  Each partition is then scanned in order
+with vectorised numpy; only its first two rows need values from before it,
+the last two latencies of the previous non-empty partitions, which come
+from a table with at most two rows per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
-from trafficlens.functions.clock import epoch_micros
+from trafficlens.functions.clock import EPOCH, epoch_micros
 from trafficlens.session import join_small, reliable_checkpoint
 
 RANK_COLUMNS = (S.PATH, S.LATENCY, "rank")
 MOVING_COLUMNS = (S.TIMESTAMP, S.PATH, S.LATENCY, "moving_avg_response_time_ms")
-
-# Target rows per time bucket of the moving mean, and a cap on the number of
-# buckets so that the per-bucket table (three numbers per bucket) stays small
-# enough to broadcast.  At the cap, 10^12 rows give 10^7 rows per bucket.
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 100_000
+# Rows in the frame of the moving mean: this row and the two before it.
+FRAME = 3
 
 
 def _measured(df: DataFrame, text_col: str) -> tuple[DataFrame, int]:
@@ -76,100 +74,95 @@ def latency_top_n_per_path(typed: DataFrame, n: int = 3) -> DataFrame:
     return _join_ranks(typed, rank_table(typed).where(F.col("rank") <= n))
 
 
-# Quantiles computed together with the row count; enough cut points for
-# COARSE_BUCKETS buckets come out of that one pass.
-COARSE_BUCKETS = 1000
+def _halo(tails: list) -> dict:
+    """Per partition, the last ``FRAME - 1`` latencies before it, oldest first."""
+    by_part: dict[int, list] = {}
+    for r in sorted(tails, key=lambda r: (r["_part"], r["_pos"])):
+        by_part.setdefault(r["_part"], []).append(r[S.LATENCY])
+    halo, seen = {}, []
+    for part in sorted(by_part):
+        halo[part] = list(seen)
+        seen = (seen + by_part[part])[-(FRAME - 1):]
+    return halo
 
 
-def with_time_buckets(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_b``, a time bucket id from approximate timestamp quantiles.
+def _frame_means(halo: dict):
+    """mapInArrow body: mean of the non-NULL latencies of each 3-row frame.
 
-    Bucket ids increase with time and NULL timestamps form bucket -1, which
-    sorts first.  The number of buckets grows with the row count, up to
-    ``MAX_BUCKETS``.  One aggregate pass gives the count and the cut points
-    for up to ``COARSE_BUCKETS`` buckets; only larger inputs take a second
-    pass for finer cut points.  Cut points are collected once, so every
-    later read of the plan assigns the same buckets.
+    Each partition arrives in order; the last two latencies carry from one
+    Arrow batch to the next, and the partition starts from its halo.
+    Columns other than the mean pass through untouched.
     """
-    ts = F.col(S.TIMESTAMP)
-    micros = epoch_micros(ts)
-    coarse = [i / COARSE_BUCKETS for i in range(1, COARSE_BUCKETS)]
-    row = base.agg(
-        F.count(ts).alias("n"), F.percentile_approx(micros, coarse, 10 * COARSE_BUCKETS).alias("q")
-    ).first()
-    buckets = max(1, min(MAX_BUCKETS, -(-int(row["n"]) // rows_per_bucket)))
-    if buckets == 1:
-        return base.withColumn("_b", F.when(ts.isNull(), F.lit(-1)).otherwise(F.lit(0)))
-    if buckets <= COARSE_BUCKETS:
-        step = COARSE_BUCKETS / buckets
-        cuts = [row["q"][round(i * step) - 1] for i in range(1, buckets)]
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        accuracy = min(1_000_000, 10 * buckets)
-        cuts = base.agg(F.percentile_approx(micros, probs, accuracy).alias("q")).first()["q"]
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_m", outputCol="_bd", handleInvalid="keep")
-    return (
-        bucketizer.transform(base.withColumn("_m", micros.cast("double")))
-        .withColumn("_b", F.when(ts.isNull(), F.lit(-1)).otherwise(F.col("_bd").cast("int")))
-        .drop("_m", "_bd")
-    )
-
-
-def _mean3(a: Column, b: Column, c: Column) -> Column:
-    """Mean of the non-NULL values among three, NULL when all are NULL."""
-    total = F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)) + F.coalesce(c, F.lit(0))
-    present = sum((x.isNotNull().cast("int") for x in (a, b, c)), F.lit(0))
-    return F.when(present > 0, total.cast("double") / present)
-
 
-def latency_moving_average(typed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    # Locals only: the function is shipped to Python workers by value.
+    lat_name, path_name, frame = S.LATENCY, S.PATH, FRAME
+    out_names = ["_us", path_name, lat_name, "moving_avg_response_time_ms"]
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        carry_v = carry_ok = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            lat = batch.column(lat_name)
+            if carry_v is None:
+                before = halo.get(batch.column("_part")[0].as_py(), [])
+                pad = frame - 1 - len(before)
+                carry_ok = np.array([False] * pad + [v is not None for v in before])
+                carry_v = np.array([0.0] * pad + [0.0 if v is None else float(v) for v in before])
+            ok = np.concatenate([carry_ok, np.asarray(lat.is_valid())])
+            vals = np.concatenate([carry_v, np.asarray(lat.fill_null(0), dtype="float64")])
+            total = vals[2:] + vals[1:-1] + vals[:-2]
+            present = ok[2:].astype("int64") + ok[1:-1] + ok[:-2]
+            mean = total / np.maximum(present, 1)
+            carry_ok, carry_v = ok[-(frame - 1):], vals[-(frame - 1):]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_us"), batch.column(path_name), lat, pa.array(mean, mask=present == 0)],
+                names=out_names,
+            )
+
+    return run
+
+
+def latency_moving_average(typed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Mean latency over each request and the two before it, across all paths.
 
     Rows are ordered by timestamp, path and latency, ascending with NULLs
     first; the first two frames are shorter and NULL latencies are skipped.
-    Rows equal in all three order columns are interchangeable.
+    Rows equal in all three order columns are interchangeable.  The number of
+    range partitions is the session's shuffle partitions (which adaptive
+    execution may coalesce) unless ``partitions`` is given.
     """
-    base = typed.select(S.TIMESTAMP, S.PATH, S.LATENCY)
-    bucketed = with_time_buckets(base, rows_per_bucket)
-    order = [F.asc_nulls_first(S.TIMESTAMP), F.asc_nulls_first(S.PATH), F.asc_nulls_first(S.LATENCY)]
-    in_bucket = Window.partitionBy("_b").orderBy(*order)
-    lat = F.col(S.LATENCY)
-    windowed = bucketed.select(
-        "*",
-        F.row_number().over(in_bucket).alias("_pos"),
-        F.lag(lat, 1).over(in_bucket).alias("_l1"),
-        F.lag(lat, 2).over(in_bucket).alias("_l2"),
-        F.count(F.lit(1)).over(Window.partitionBy("_b")).alias("_n"),
-    )
-    # Last two latencies of every non-empty bucket, then the two latencies
-    # just before each bucket: from the previous bucket, or the one before it
-    # when the previous bucket holds a single row.
-    tails = (
-        windowed.where(F.col("_pos") >= F.col("_n") - 1)
-        .groupBy("_b")
-        .agg(
-            F.max(F.struct("_pos", S.LATENCY))[S.LATENCY].alias("_t1"),
-            F.when(F.count(F.lit(1)) == 2, F.min(F.struct("_pos", S.LATENCY))[S.LATENCY]).alias("_t2"),
-            F.max("_n").alias("_bn"),
+    micros = epoch_micros(F.col(S.TIMESTAMP)).alias("_us")
+    keyed = typed.select(micros, S.PATH, S.LATENCY, F.monotonically_increasing_id().alias("_tie"))
+    order = [F.asc_nulls_first("_us"), F.asc_nulls_first(S.PATH), F.asc_nulls_first(S.LATENCY), F.asc("_tie")]
+    spread = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    ranged = reliable_checkpoint(
+        spread
+        .sortWithinPartitions(*order)
+        .select(
+            "_us",
+            S.PATH,
+            S.LATENCY,
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_pos"),
         )
     )
-    seq = Window.orderBy("_b")
-    halo = tails.select(
-        "_b",
-        F.lag("_t1", 1).over(seq).alias("_h1"),
-        F.when(F.lag("_bn", 1).over(seq) >= 2, F.lag("_t2", 1).over(seq))
-        .otherwise(F.lag("_t1", 2).over(seq))
-        .alias("_h2"),
-    )
-    joined = windowed.join(F.broadcast(halo), "_b", "left")
-    pos = F.col("_pos")
-    value = (
-        F.when(pos == 1, _mean3(lat, F.col("_h1"), F.col("_h2")))
-        .when(pos == 2, _mean3(lat, F.col("_l1"), F.col("_h1")))
-        .otherwise(_mean3(lat, F.col("_l1"), F.col("_l2")))
+    ends = ranged.groupBy("_part").agg(F.max("_pos").alias("_last"))
+    tails = (
+        ranged.join(F.broadcast(ends), "_part")
+        .where(F.col("_pos") >= F.col("_last") - (FRAME - 2))
+        .select("_part", "_pos", S.LATENCY)
+        .collect()
     )
-    return joined.select(S.TIMESTAMP, S.PATH, S.LATENCY, value.alias("moving_avg_response_time_ms"))
+    schema = "_us bigint, path string, response_time_ms int, moving_avg_response_time_ms double"
+    means = ranged.mapInArrow(_frame_means(_halo(tails)), schema)
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    seconds = (F.col("_us").cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(24,6)")
+    ts = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return means.select(ts.alias(S.TIMESTAMP), S.PATH, S.LATENCY, "moving_avg_response_time_ms")
 
 
 def windows_report(typed: DataFrame) -> DataFrame:
