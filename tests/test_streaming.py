@@ -40,3 +40,10 @@ def test_traffic_summary_counts_repeats_each_time(spark, small_tables, scratch):
     got = live_summary.live_traffic_summary(spark, folder, state, ckpt).collect()
     want = traffic_report(typed_log(web.unionByName(web.orderBy("request_id").limit(100)))).collect()
     assert as_bag(got) == as_bag(want)
+
+
+def test_summary_of_an_empty_folder(spark, scratch):
+    folder, state, ckpt = (os.path.join(scratch, n) for n in ("log", "state", "ckpt"))
+    os.makedirs(folder)
+    got = live_summary.live_request_summary(spark, folder, state, ckpt).collect()
+    assert [tuple(r) for r in got] == [("average_response_time", None, None, None), ("error_rate", None, None, None)]

@@ -81,7 +81,7 @@ def fit_path_index(df: DataFrame) -> PathIndex:
         F.sum(F.when(F.col(S.PATH).isNull(), F.col("count"))).alias("nulls"),
     ).first()
     known = counts.where(F.col(S.PATH).isNotNull())
-    numbered = global_row_numbers(known, [F.desc("count"), F.asc(S.PATH)], "_rn")
+    numbered = global_row_numbers(known, [F.desc("count"), F.asc(S.PATH)], "_rn", known_rows=int(stats["n"]))
     table = reliable_checkpoint(
         numbered.select(S.PATH, "count", (F.col("_rn") - 1).cast("double").alias("path_index"))
     )

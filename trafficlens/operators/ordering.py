@@ -40,15 +40,20 @@ def running_totals(
     order: Sequence[Column],
     values: dict[str, Column],
     local_limit: int = LOCAL_LIMIT,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``values`` in the global ``order``.
 
     ``order`` must be a total order on the rows (no ties), so the sums are
     exact and deterministic.  ``values`` maps output names to numeric
-    expressions summed in that order.
+    expressions summed in that order.  Callers that have already
+    materialised ``df`` and counted its rows pass ``known_rows``.
     """
-    tagged = reliable_checkpoint(df.withColumns({f"_v_{k}": v for k, v in values.items()}))
-    if tagged.count() <= local_limit:
+    tagged = df.withColumns({f"_v_{k}": v for k, v in values.items()})
+    if known_rows is None:
+        tagged = reliable_checkpoint(tagged)
+        known_rows = tagged.count()
+    if known_rows <= local_limit:
         upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return tagged.select(*df.columns, *[F.sum(f"_v_{k}").over(upto).alias(k) for k in values])
     ranged = reliable_checkpoint(
@@ -72,7 +77,11 @@ def running_totals(
 
 
 def global_row_numbers(
-    df: DataFrame, order: Sequence[Column], name: str = "row_number", local_limit: int = LOCAL_LIMIT
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "row_number",
+    local_limit: int = LOCAL_LIMIT,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... in a total ``order``."""
-    return running_totals(df, order, {name: F.lit(1).cast("bigint")}, local_limit)
+    return running_totals(df, order, {name: F.lit(1).cast("bigint")}, local_limit, known_rows)

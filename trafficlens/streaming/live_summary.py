@@ -23,6 +23,7 @@ paths; on a cluster use the RocksDB state store provider for large state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
@@ -76,9 +77,24 @@ def run_live_summary(
         raise query.exception()
 
 
+STATE_SCHEMA = (
+    "method string, path string, status_code int, _count bigint, _lat_sum bigint, _lat_n bigint, _errors bigint"
+)
+
+
 def live_report(spark: SparkSession, state_path: str, with_method: bool = True) -> DataFrame:
-    """The long report ``(section, key, count, value)`` from published state."""
-    return report_from_partials(spark.read.parquet(state_path), with_method)
+    """The long report ``(section, key, count, value)`` from published state.
+
+    Before the first trigger has published anything the report is that of
+    an empty log.
+    """
+    try:
+        state = spark.read.parquet(state_path)
+    except AnalysisException:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+        if not with_method:
+            state = state.drop(S.METHOD)
+    return report_from_partials(state, with_method)
 
 
 def live_request_summary(spark: SparkSession, log_folder: str, state_path: str, checkpoint_path: str) -> DataFrame:
