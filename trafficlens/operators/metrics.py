@@ -23,10 +23,6 @@ DIGITS = 4
 SAMPLE_COLUMNS = (S.PATH, S.STATUS, S.LATENCY, "label", "prediction")
 
 
-def _round(x):
-    return None if x is None else round(float(x), DIGITS)
-
-
 def exact_auc(scored: DataFrame) -> float | None:
     """Area under the ROC curve with ties counted half; None without both classes."""
     per_score = scored.groupBy("score").agg(

@@ -21,7 +21,7 @@ depend on the random start.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -87,7 +87,6 @@ class FittedModel:
     path_index: PathIndex
     scaler: Standardizer
     model: object
-    extras: dict = field(default_factory=dict)
 
     def features(self, df: DataFrame) -> DataFrame:
         """Add ``path_index`` and the standardised ``features`` array."""
