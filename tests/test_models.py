@@ -155,3 +155,33 @@ def test_feature_pipeline_fits_on_training_rows_only(spark, synthetic):
     assert by_side[True][0] == pytest.approx(0.0, abs=1e-9)
     assert by_side[True][1] == pytest.approx(1.0, abs=1e-9)
     assert abs(by_side[False][0]) < 0.1
+
+
+def test_distributed_running_totals(spark, monkeypatch):
+    from trafficlens.operators import ordering
+
+    monkeypatch.setattr(ordering, "LOCAL_LIMIT", 0)
+    rnd = random.Random(11)
+    rows = [(i, rnd.randint(0, 500), float(rnd.randint(0, 9))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, k int, v double").repartition(5)
+    got = ordering.running_totals(df, [F.desc("k"), F.asc("id")], {"c": F.col("v")})
+    plain = df.withColumn("c", F.sum("v").over(Window.orderBy(F.desc("k"), F.asc("id"))))
+    assert {r["id"]: r["c"] for r in got.collect()} == {r["id"]: r["c"] for r in plain.collect()}
+    numbered = ordering.global_row_numbers(df, [F.asc("k"), F.asc("id")], "n")
+    ranks = sorted((r["k"], r["id"], r["n"]) for r in numbered.collect())
+    assert [n for *_, n in ranks] == list(range(1, 3001))
+
+
+def test_path_index_and_auc_on_the_distributed_path(spark, monkeypatch, synthetic):
+    from trafficlens.operators import ordering
+
+    local_index = {r["path"]: r["path_index"] for r in fit_path_index(synthetic).mapping().collect()}
+    scores = synthetic.select(
+        (F.col(S.STATUS) >= 400).cast("double").alias("label"),
+        (F.col(S.LATENCY) / 500.0).alias("score"),
+    )
+    local_auc = M.exact_auc(scores)
+    monkeypatch.setattr(ordering, "LOCAL_LIMIT", 0)
+    spread_index = {r["path"]: r["path_index"] for r in fit_path_index(synthetic).mapping().collect()}
+    assert spread_index == local_index
+    assert M.exact_auc(scores) == pytest.approx(local_auc, abs=1e-12)

@@ -39,7 +39,7 @@ def running_totals(
     df: DataFrame,
     order: Sequence[Column],
     values: dict[str, Column],
-    local_limit: int = LOCAL_LIMIT,
+    local_limit: int | None = None,
     known_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``values`` in the global ``order``.
@@ -49,6 +49,7 @@ def running_totals(
     expressions summed in that order.  Callers that have already
     materialised ``df`` and counted its rows pass ``known_rows``.
     """
+    local_limit = LOCAL_LIMIT if local_limit is None else local_limit
     tagged = df.withColumns({f"_v_{k}": v for k, v in values.items()})
     if known_rows is None:
         tagged = reliable_checkpoint(tagged)
@@ -80,7 +81,7 @@ def global_row_numbers(
     df: DataFrame,
     order: Sequence[Column],
     name: str = "row_number",
-    local_limit: int = LOCAL_LIMIT,
+    local_limit: int | None = None,
     known_rows: int | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... in a total ``order``."""

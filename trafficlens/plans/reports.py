@@ -117,7 +117,9 @@ def report_partitions(typed: DataFrame, path: str, status=200) -> DataFrame:
 
 def report_clusters(typed: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
     """Cluster sizes and latency spread, with a sample of clustered rows."""
-    clustered = reliable_checkpoint(models.cluster_requests(typed, k))
+    # Summary and sample each re-apply the fitted assignment (distances to k
+    # centroids), which is cheaper than writing every clustered row once.
+    clustered = models.cluster_requests(typed, k)
     summary = models.cluster_summary(clustered).select(
         F.lit("cluster_summary").alias("section"),
         "cluster",
