@@ -185,3 +185,13 @@ def test_path_index_and_auc_on_the_distributed_path(spark, monkeypatch, syntheti
     spread_index = {r["path"]: r["path_index"] for r in fit_path_index(synthetic).mapping().collect()}
     assert spread_index == local_index
     assert M.exact_auc(scores) == pytest.approx(local_auc, abs=1e-12)
+
+
+def test_random_split_keeps_every_row_once(spark, synthetic):
+    from trafficlens.operators.features import random_split
+
+    split = random_split(synthetic.select(S.REQUEST_ID), 0.8, 42)
+    counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts["train"] + counts["test"] == 20_000
+    assert 0.75 < counts["train"] / 20_000 < 0.85
+    assert split.select(S.REQUEST_ID).distinct().count() == 20_000

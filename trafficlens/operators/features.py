@@ -45,6 +45,17 @@ def train_test_split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return df.select(S.REQUEST_ID, side.alias("split"))
 
 
+def random_split(df: DataFrame, train_weight: float = 0.8, seed: int = SPLIT_SEED) -> DataFrame:
+    """``df`` plus ``split`` from ``randomSplit``, for callers who want it.
+
+    Unlike :func:`train_test_split`, the sides depend on how ``df`` is
+    partitioned and ordered, so the same seed can pick different rows after
+    a repartition; the hash split is the default everywhere else.
+    """
+    train, test = df.randomSplit([train_weight, 1.0 - train_weight], seed)
+    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+
+
 @dataclass
 class PathIndex:
     """A fitted path numbering: ``table`` holds (path, count, path_index)."""
