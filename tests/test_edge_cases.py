@@ -187,6 +187,9 @@ def test_metrics_example(spark):
     assert M.exact_auc(scored) == pytest.approx(0.875)
     counts = M.confusion_counts(scored)
     assert counts["accuracy"] == pytest.approx(0.75) and counts["false_negatives"] == 1
+    table, size = M.score_table(scored)
+    assert size == 3 and M.counts_at(table, 0.5) == counts
+    assert M.counts_at(table, 0.3)["false_negatives"] == 0
     assert M.binned_auc(scored) == pytest.approx(0.875)
     one_class = scored.where(F.col("label") == 1.0)
     assert M.exact_auc(one_class) is None and M.binned_auc(one_class) is None

@@ -18,18 +18,30 @@ from pyspark.sql import functions as F
 
 from trafficlens import schema as S
 from trafficlens.operators.ordering import running_totals
+from trafficlens.session import reliable_checkpoint
 
 DIGITS = 4
 SAMPLE_COLUMNS = (S.PATH, S.STATUS, S.LATENCY, "label", "prediction")
 
 
-def exact_auc(scored: DataFrame) -> float | None:
-    """Area under the ROC curve with ties counted half; None without both classes."""
-    per_score = scored.groupBy("score").agg(
-        F.count_if(F.col("label") == 1.0).cast("double").alias("pos"),
-        F.count_if(F.col("label") != 1.0).cast("double").alias("neg"),
+def score_table(scored: DataFrame) -> tuple[DataFrame, int]:
+    """Error and non-error rows per distinct score, materialised, with its size.
+
+    Every metric of a threshold rule is a sum over this table, so one pass
+    over the scored rows serves the AUC and the counts at any threshold.
+    """
+    table = reliable_checkpoint(
+        scored.groupBy("score").agg(
+            F.count_if(F.col("label") == 1.0).cast("double").alias("pos"),
+            F.count_if(F.col("label") != 1.0).cast("double").alias("neg"),
+        )
     )
-    cumulative = running_totals(per_score, [F.asc("score")], {"neg_upto": F.col("neg")})
+    return table, table.count()
+
+
+def auc_from_table(table: DataFrame, rows: int) -> float | None:
+    """Mann-Whitney AUC from per-score counts; None without both classes."""
+    cumulative = running_totals(table, [F.asc("score")], {"neg_upto": F.col("neg")}, known_rows=rows)
     row = cumulative.agg(
         F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") * 0.5)).alias("wins"),
         F.sum("pos").alias("p"),
@@ -41,6 +53,27 @@ def exact_auc(scored: DataFrame) -> float | None:
     return row["wins"] / (p * n)
 
 
+def counts_at(table: DataFrame, threshold: float) -> dict:
+    """Test rows, accuracy and false negatives when predicting score > threshold."""
+    above = F.col("score") > threshold
+    row = table.agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("rows"),
+        F.sum(F.when(above, F.col("pos")).otherwise(F.col("neg"))).alias("correct"),
+        F.sum(F.when(~above, F.col("pos"))).alias("fn"),
+    ).first()
+    total = int(row["rows"] or 0)
+    return {
+        "accuracy": None if total == 0 else row["correct"] / total,
+        "false_negatives": int(row["fn"] or 0),
+        "test_rows": total,
+    }
+
+
+def exact_auc(scored: DataFrame) -> float | None:
+    """Area under the ROC curve with ties counted half; None without both classes."""
+    return auc_from_table(*score_table(scored))
+
+
 def binned_auc(scored: DataFrame, num_bins: int = 1000) -> float | None:
     """AUC from MLlib's evaluator, which groups scores into at most ``num_bins``."""
     classes = scored.agg(
@@ -78,10 +111,11 @@ def bround4(value: float | None) -> float | None:
     return float(Decimal(repr(float(value))).quantize(Decimal("0.0001"), rounding=ROUND_HALF_EVEN))
 
 
-def model_metrics(scored: DataFrame) -> dict:
+def model_metrics(scored: DataFrame, threshold: float = 0.5) -> dict:
     """auc (exact), accuracy, false_negatives and test_rows of a scored table."""
-    out = confusion_counts(scored)
-    out["auc"] = bround4(exact_auc(scored))
+    table, rows = score_table(scored)
+    out = counts_at(table, threshold)
+    out["auc"] = bround4(auc_from_table(table, rows))
     out["accuracy"] = bround4(out["accuracy"])
     return out
 

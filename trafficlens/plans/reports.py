@@ -155,8 +155,8 @@ def evaluate(typed: DataFrame, preset: str, n_samples: int = 10, **changes) -> t
     """Fit a preset model, then its held-out metrics and first scored rows."""
     spec = models.with_spec(preset, **changes)
     with models.train_and_score(typed, spec) as ev:
-        result = M.model_metrics(ev.scored_test)
-        samples = M.prediction_samples(ev.scored_test, n_samples).collect()
+        result = M.model_metrics(ev.scored_test, spec.threshold)
+        samples = M.prediction_samples(ev.scored_test, n_samples).collect() if n_samples else []
     return result, samples
 
 
@@ -196,9 +196,9 @@ def threshold_compare(typed: DataFrame, thresholds=(0.5, 0.3)) -> DataFrame:
     spec = models.PRESETS["error_lr"]
     rows = []
     with models.train_and_score(typed, spec) as ev:
-        auc = M.bround4(M.exact_auc(ev.scored_test))
+        table, size = M.score_table(ev.scored_test)
+        auc = M.bround4(M.auc_from_table(table, size))
         for t in thresholds:
-            at_t = ev.scored_test.withColumn("prediction", (F.col("score") > t).cast("double"))
-            counts = M.confusion_counts(at_t)
+            counts = M.counts_at(table, t)
             rows.append(dict(counts, threshold=float(t), auc=auc, accuracy=M.bround4(counts["accuracy"])))
     return metrics_frame(spark, rows, "threshold double")
