@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of
+from tests.conftest import as_bag, rows_of
 from trafficlens.functions import columns as C
 from trafficlens.functions.typing import typed_log, typing_errors
 from trafficlens.operators import features as FE
@@ -217,3 +217,36 @@ def test_null_partition(spark, scratch):
     # A second write replaces every earlier partition.
     P.write_partitioned(log(spark, [("/", 500, 9)]), path)
     assert rows_of(P.scan_parquet(spark, path).select("status_code")) == [(500,)]
+
+
+def _python_moving_average(rows):
+    """Brute force: sort by (timestamp, path, latency), NULLs first; mean of 3."""
+    def key(r):
+        ts, path, lat = r
+        return (ts is not None, ts or T0, path is not None, path or "", lat is not None, lat or 0)
+
+    ordered = sorted(rows, key=key)
+    out = []
+    for i, (ts, path, lat) in enumerate(ordered):
+        frame = [r[2] for r in ordered[max(0, i - 2): i + 1] if r[2] is not None]
+        out.append((ts, path, lat, sum(frame) / len(frame) if frame else None))
+    return out
+
+
+def test_moving_average_splits_a_hot_timestamp(spark):
+    import random
+
+    rnd = random.Random(8)
+    hot = T0 + dt.timedelta(minutes=5)
+    rows = []
+    for i in range(900):
+        ts = hot if i % 3 == 0 else T0 + dt.timedelta(seconds=rnd.randint(0, 3600))
+        lat = None if rnd.random() < 0.05 else rnd.randint(0, 50)
+        rows.append((i, ts, "u", rnd.choice(["/a", "/b", None]), 200, lat))
+    rows += [(10_000 + i, hot, "u", "/a", 200, 7) for i in range(60)]
+    df = log(spark, rows)
+    got = W.latency_moving_average(df, 6)
+    parts_with_hot = got.where(F.col("timestamp") == F.lit(hot)).select(F.spark_partition_id()).distinct().count()
+    assert parts_with_hot > 1
+    want = _python_moving_average([(r[1], r[3], r[5]) for r in rows])
+    assert as_bag(got.collect()) == as_bag(want)
