@@ -250,3 +250,11 @@ def test_moving_average_splits_a_hot_timestamp(spark):
     assert parts_with_hot > 1
     want = _python_moving_average([(r[1], r[3], r[5]) for r in rows])
     assert as_bag(got.collect()) == as_bag(want)
+
+
+def test_report_traffic_strict_mode(spark, small_tables):
+    from trafficlens.plans import catalog
+
+    with pytest.raises(Exception, match="strict typing failed"):
+        catalog.report_traffic(spark, small_tables, mode="strict").collect()
+    assert catalog.report_traffic(spark, small_tables).count() > 0

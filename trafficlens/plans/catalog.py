@@ -49,8 +49,8 @@ def typed_request_log(spark, tables_dir, mode: str = "lenient") -> DataFrame:
 
 # --- typing and validation ---------------------------------------------------
 
-def typed_log(spark, tables_dir):
-    return typed_web_log(spark, tables_dir)
+def typed_log(spark, tables_dir, mode: str = "lenient"):
+    return typed_web_log(spark, tables_dir, mode)
 
 
 def typing_errors(spark, tables_dir):
@@ -318,8 +318,9 @@ def report_model_comparison(spark, tables_dir):
 
 # --- reports ---------------------------------------------------------------------------
 
-def report_traffic(spark, tables_dir):
-    return R.report_traffic(typed_web_log(spark, tables_dir))
+def report_traffic(spark, tables_dir, mode: str = "lenient"):
+    """The traffic report; ``mode="strict"`` fails on any field that does not type."""
+    return R.report_traffic(typed_web_log(spark, tables_dir, mode))
 
 
 def report_requests(spark, tables_dir):
