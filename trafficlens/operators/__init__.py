@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators: summaries, SQL forms, windows, ordering helpers, features, models and metrics."""
