@@ -192,13 +192,28 @@ def with_spec(name: str, **changes) -> ModelSpec:
 CLUSTER_FEATURES = ("path_index", S.STATUS, S.LATENCY)
 
 
-def cluster_requests(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50) -> DataFrame:
-    """Assign each row with status and latency to one of ``k`` clusters.
+@dataclass
+class FittedClusters:
+    """Path numbering, scaler and k-means model, with the cluster renumbering."""
 
-    Paths are numbered on all rows; features are standardised over the kept
-    rows.  Clusters are renumbered 0..k-1 by mean latency ascending.
-    Output: ``(request_id, path, status_code, response_time_ms, cluster)``.
-    """
+    path_index: PathIndex
+    scaler: Standardizer
+    model: object
+    renumber: dict
+
+    def assign(self, typed: DataFrame) -> DataFrame:
+        """``(request_id, path, status_code, response_time_ms, cluster)`` per kept row."""
+        kept = typed.where(F.col(S.STATUS).isNotNull() & F.col(S.LATENCY).isNotNull())
+        indexed = self.path_index.transform(kept.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY))
+        scored = self.model.transform(indexed.withColumn("_vec", array_to_vector(self.scaler.features())))
+        mapping = F.create_map(*[x for raw, new in self.renumber.items() for x in (F.lit(raw), F.lit(new))])
+        return scored.select(
+            S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY, mapping[F.col("_raw")].cast("int").alias("cluster")
+        )
+
+
+def fit_clusters(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50) -> FittedClusters:
+    """Fit k-means on rows with status and latency; paths are numbered on all rows."""
     path_index = fit_path_index(typed)
     kept = typed.where(F.col(S.STATUS).isNotNull() & F.col(S.LATENCY).isNotNull())
     indexed = path_index.transform(kept.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY))
@@ -208,16 +223,21 @@ def cluster_requests(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_vec", predictionCol="_raw"
         ).fit(vectors)
-        assigned = model.transform(vectors)
-        means = assigned.groupBy("_raw").agg(F.avg(S.LATENCY).alias("m")).collect()
+        means = model.transform(vectors).groupBy("_raw").agg(F.avg(S.LATENCY).alias("m")).collect()
     finally:
         vectors.unpersist()
     order = sorted(means, key=lambda r: (r["m"], r["_raw"]))
-    renumber = F.create_map(*[x for i, r in enumerate(order) for x in (F.lit(r["_raw"]), F.lit(i))])
-    assigned = model.transform(indexed.withColumn("_vec", array_to_vector(scaler.features())))
-    return assigned.select(
-        S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY, renumber[F.col("_raw")].cast("int").alias("cluster")
-    )
+    return FittedClusters(path_index, scaler, model, {r["_raw"]: i for i, r in enumerate(order)})
+
+
+def cluster_requests(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50) -> DataFrame:
+    """Assign each row with status and latency to one of ``k`` clusters.
+
+    Paths are numbered on all rows; features are standardised over the kept
+    rows.  Clusters are renumbered 0..k-1 by mean latency ascending.
+    Output: ``(request_id, path, status_code, response_time_ms, cluster)``.
+    """
+    return fit_clusters(typed, k, seed, max_iter).assign(typed)
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

@@ -115,34 +115,27 @@ def report_partitions(typed: DataFrame, path: str, status=200) -> DataFrame:
     )
 
 
+CLUSTER_REPORT_SCHEMA = (
+    "section string, cluster int, count bigint, avg_response_time_ms double, "
+    "max_response_time_ms int, min_response_time_ms int, path string, status_code int, response_time_ms int"
+)
+
+
 def report_clusters(typed: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
-    """Cluster sizes and latency spread, with a sample of clustered rows."""
-    # Summary and sample each re-apply the fitted assignment (distances to k
-    # centroids), which is cheaper than writing every clustered row once.
-    clustered = models.cluster_requests(typed, k)
-    summary = models.cluster_summary(clustered).select(
-        F.lit("cluster_summary").alias("section"),
-        "cluster",
-        "count",
-        "avg_response_time_ms",
-        "max_response_time_ms",
-        "min_response_time_ms",
-        F.lit(None).cast("string").alias(S.PATH),
-        F.lit(None).cast("int").alias(S.STATUS),
-        F.lit(None).cast("int").alias(S.LATENCY),
-    )
-    samples = models.cluster_samples(clustered, n).select(
-        F.lit("samples").alias("section"),
-        "cluster",
-        F.lit(None).cast("bigint").alias("count"),
-        F.lit(None).cast("double").alias("avg_response_time_ms"),
-        F.lit(None).cast("int").alias("max_response_time_ms"),
-        F.lit(None).cast("int").alias("min_response_time_ms"),
-        S.PATH,
-        S.STATUS,
-        S.LATENCY,
-    )
-    return summary.unionByName(samples)
+    """Cluster sizes and latency spread, with a sample of clustered rows.
+
+    The narrow typed input is cached while the model is fitted and both
+    parts are computed; both are small (k rows and n rows).
+    """
+    spark = typed.sparkSession
+    narrow = typed.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY)
+    with cached_log(narrow) as log:
+        clustered = models.fit_clusters(log, k).assign(log)
+        summary = models.cluster_summary(clustered).collect()
+        samples = models.cluster_samples(clustered, n).collect()
+    rows = [("cluster_summary", *tuple(r), None, None, None) for r in summary]
+    rows += [("samples", r["cluster"], None, None, None, None, r[S.PATH], r[S.STATUS], r[S.LATENCY]) for r in samples]
+    return spark.createDataFrame(rows, CLUSTER_REPORT_SCHEMA)
 
 
 def metrics_frame(spark: SparkSession, rows: list[dict], extra: str = "") -> DataFrame:
