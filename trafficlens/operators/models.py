@@ -62,18 +62,19 @@ PRESETS = {
 }
 
 
-def examples(typed: DataFrame, spec: ModelSpec) -> DataFrame:
+def examples(typed: DataFrame, spec: ModelSpec, weights: bool = True) -> DataFrame:
     """Labelled rows with complete raw features and a ``split`` column.
 
     Rows with a NULL latency (or NULL hour, when hour is a feature) are left
     out first.  For a weighted model the class weights are counted here, on
-    all kept rows, before the split.
+    all kept rows, before the split (unless ``weights`` is False, for callers
+    that add them after caching the rows).
     """
     df = labelled_log(typed)
     df = df.where(F.col(S.LATENCY).isNotNull())
     if "hour" in spec.features:
         df = df.withColumn("hour", F.hour(F.col(S.TIMESTAMP))).where(F.col("hour").isNotNull())
-    if spec.weighted:
+    if spec.weighted and weights:
         df = class_weights(df)
     side = F.when(train_side(S.REQUEST_ID), F.lit("train")).otherwise(F.lit("test"))
     return df.withColumn("split", side)
@@ -168,12 +169,13 @@ def train_and_score(typed: DataFrame, spec: ModelSpec) -> Evaluation:
     columns the model and its report read, because fitting the numbering,
     the scaler and the estimator and scoring each read them again.
     """
-    data = examples(typed, spec)
-    keep = [S.PATH, S.STATUS, S.LATENCY, "label", "split", *[c for c in ("hour", "weight") if c in data.columns]]
+    data = examples(typed, spec, weights=False)
+    keep = [S.PATH, S.STATUS, S.LATENCY, "label", "split", *[c for c in ("hour",) if c in data.columns]]
     data = spread_for_reuse(data.select(*keep)).persist()
     try:
-        train = data.where(F.col("split") == "train")
-        test = data.where(F.col("split") == "test")
+        weighted = class_weights(data) if spec.weighted else data
+        train = weighted.where(F.col("split") == "train")
+        test = weighted.where(F.col("split") == "test")
         fitted = fit(train, spec)
         scored = fitted.score(test).persist()
     except Exception:
