@@ -162,26 +162,51 @@ class Evaluation:
         self.close()
 
 
+def model_rows(typed: DataFrame, with_hour: bool = False) -> DataFrame:
+    """The narrow labelled rows every error model reads, with their split.
+
+    Rows with a NULL latency are left out; ``hour`` is added (possibly NULL)
+    when a model will need it.  Meant to be cached once and shared.
+    """
+    spec = ModelSpec(features=("path_index", S.LATENCY))
+    data = examples(typed, spec, weights=False)
+    cols = [S.PATH, S.STATUS, S.LATENCY, "label", "split"]
+    if with_hour:
+        data = data.withColumn("hour", F.hour(F.col(S.TIMESTAMP)))
+        cols.append("hour")
+    return spread_for_reuse(data.select(*cols))
+
+
+def evaluate_on(rows: DataFrame, spec: ModelSpec) -> Evaluation:
+    """Fit ``spec`` on the training side of ``rows`` and score the test side.
+
+    ``rows`` comes from :func:`model_rows`, usually cached by the caller.
+    Rows with a NULL hour are left out when hour is a feature; class
+    weights are counted on all remaining rows before the split.
+    """
+    data = rows.where(F.col("hour").isNotNull()) if "hour" in spec.features else rows
+    if spec.weighted:
+        data = class_weights(data)
+    fitted = fit(data.where(F.col("split") == "train"), spec)
+    scored = fitted.score(data.where(F.col("split") == "test")).persist()
+    return Evaluation(fitted, scored)
+
+
 def train_and_score(typed: DataFrame, spec: ModelSpec) -> Evaluation:
     """Split, fit on the training rows and score the test rows (cached).
 
-    The typed and labelled examples are cached once, narrowed to the
-    columns the model and its report read, because fitting the numbering,
-    the scaler and the estimator and scoring each read them again.
+    The narrow labelled rows are cached once, because fitting the
+    numbering, the scaler and the estimator and scoring each read them
+    again; closing the evaluation releases them.
     """
-    data = examples(typed, spec, weights=False)
-    keep = [S.PATH, S.STATUS, S.LATENCY, "label", "split", *[c for c in ("hour",) if c in data.columns]]
-    data = spread_for_reuse(data.select(*keep)).persist()
+    rows = model_rows(typed, "hour" in spec.features).persist()
     try:
-        weighted = class_weights(data) if spec.weighted else data
-        train = weighted.where(F.col("split") == "train")
-        test = weighted.where(F.col("split") == "test")
-        fitted = fit(train, spec)
-        scored = fitted.score(test).persist()
+        ev = evaluate_on(rows, spec)
     except Exception:
-        data.unpersist()
+        rows.unpersist()
         raise
-    return Evaluation(fitted, scored, (data,))
+    ev.cached = (rows,)
+    return ev
 
 
 def with_spec(name: str, **changes) -> ModelSpec:

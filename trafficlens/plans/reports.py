@@ -178,9 +178,15 @@ def report_gbt(typed: DataFrame) -> DataFrame:
 def report_model_comparison(typed: DataFrame) -> DataFrame:
     """``before`` (error_lr) against ``after`` (hour of day, threshold 0.3)."""
     spark = typed.sparkSession
-    before, _ = evaluate(typed, "error_lr", 0)
-    after, _ = evaluate(typed, "error_lr_hourly", 0)
-    return metrics_frame(spark, [dict(before, model="before"), dict(after, model="after")], "model string")
+    results = {}
+    with cached_log(models.model_rows(typed, with_hour=True)) as rows:
+        for label, preset in (("before", "error_lr"), ("after", "error_lr_hourly")):
+            spec = models.PRESETS[preset]
+            with models.evaluate_on(rows, spec) as ev:
+                results[label] = M.model_metrics(ev.scored_test, spec.threshold)
+    return metrics_frame(
+        spark, [dict(results["before"], model="before"), dict(results["after"], model="after")], "model string"
+    )
 
 
 def threshold_compare(typed: DataFrame, thresholds=(0.5, 0.3)) -> DataFrame:
