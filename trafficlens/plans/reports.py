@@ -50,8 +50,6 @@ def cached_log(df: DataFrame):
         df.unpersist()
 
 
-cached = cached_log
-
 
 def cached_figures(typed: DataFrame, status: int = 200) -> DataFrame:
     """Several figures computed as separate actions over one cached log.
@@ -87,8 +85,11 @@ def report_traffic_sql(typed: DataFrame) -> DataFrame:
 
 
 def report_traffic_cached(typed: DataFrame) -> DataFrame:
-    """The traffic report from a cached log, materialised before the cache is freed."""
-    with cached(typed) as log:
+    """The traffic report from a cached log, materialised before the cache is freed.
+
+    Only the columns the figures read are cached.
+    """
+    with cached_log(typed.select(S.PATH, S.STATUS, S.LATENCY)) as log:
         return reliable_checkpoint(traffic_report(log))
 
 
