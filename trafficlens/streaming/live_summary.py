@@ -54,24 +54,37 @@ def run_live_summary(
     fields=S.REQUEST_LOG_FIELDS,
     keys=REQUEST_KEYS,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process every file not yet seen in ``log_folder``, then stop.
 
     Uses ``trigger(availableNow=True)``: run it on a schedule, or after each
     batch lands, and it picks up where the checkpoint left off.
+
+    ``state_partitions`` sets how many partitions the aggregation state has.
+    Spark fixes that number when the checkpoint is first created, from the
+    shuffle-partition setting at start, and keeps it on every restart; the
+    setting is applied for that start only and then restored.
     """
 
     def publish(state: DataFrame, epoch_id: int) -> None:
         state.write.mode("overwrite").parquet(state_path)
 
-    query = (
+    writer = (
         summary_state(stream_log_folder(spark, log_folder, fields, max_files_per_trigger), keys)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -97,13 +110,23 @@ def live_report(spark: SparkSession, state_path: str, with_method: bool = True)
     return report_from_partials(state, with_method)
 
 
-def live_request_summary(spark: SparkSession, log_folder: str, state_path: str, checkpoint_path: str) -> DataFrame:
+def live_request_summary(
+    spark: SparkSession, log_folder: str, state_path: str, checkpoint_path: str, state_partitions: int | None = None
+) -> DataFrame:
     """Bring the request-log summary up to date and return the report."""
-    run_live_summary(spark, log_folder, state_path, checkpoint_path, S.REQUEST_LOG_FIELDS, REQUEST_KEYS)
+    run_live_summary(
+        spark, log_folder, state_path, checkpoint_path, S.REQUEST_LOG_FIELDS, REQUEST_KEYS,
+        state_partitions=state_partitions,
+    )
     return live_report(spark, state_path, with_method=True)
 
 
-def live_traffic_summary(spark: SparkSession, log_folder: str, state_path: str, checkpoint_path: str) -> DataFrame:
+def live_traffic_summary(
+    spark: SparkSession, log_folder: str, state_path: str, checkpoint_path: str, state_partitions: int | None = None
+) -> DataFrame:
     """Bring the web-log summary up to date and return the report."""
-    run_live_summary(spark, log_folder, state_path, checkpoint_path, S.WEB_LOG_FIELDS, WEB_KEYS)
+    run_live_summary(
+        spark, log_folder, state_path, checkpoint_path, S.WEB_LOG_FIELDS, WEB_KEYS,
+        state_partitions=state_partitions,
+    )
     return live_report(spark, state_path, with_method=False)
