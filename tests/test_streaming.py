@@ -47,3 +47,13 @@ def test_summary_of_an_empty_folder(spark, scratch):
     os.makedirs(folder)
     got = live_summary.live_request_summary(spark, folder, state, ckpt).collect()
     assert [tuple(r) for r in got] == [("average_response_time", None, None, None), ("error_rate", None, None, None)]
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark, small_tables, scratch):
+    log = spark.read.parquet(f"{small_tables}/request_log.parquet")
+    folder, state, ckpt = (os.path.join(scratch, n) for n in ("log", "state", "ckpt"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    append_request_log(log, folder)
+    got = live_summary.live_request_summary(spark, folder, state, ckpt, state_partitions=3).collect()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert as_bag(got) == as_bag(traffic_report(typed_log(log), with_method=True).collect())
