@@ -102,11 +102,15 @@ def fit_path_index(df: DataFrame) -> PathIndex:
 
 @dataclass
 class Standardizer:
-    """Fitted means and sample deviations; constant features become 0."""
+    """Fitted means and sample deviations; constant features become 0.
+
+    ``extra`` holds any further aggregates computed in the same pass.
+    """
 
     columns: tuple[str, ...]
     means: tuple[float, ...]
     stds: tuple[float | None, ...]
+    extra: dict | None = None
 
     def columns_out(self) -> list[Column]:
         out = []
@@ -123,17 +127,22 @@ class Standardizer:
         return F.array(*self.columns_out())
 
 
-def fit_standardizer(df: DataFrame, columns) -> Standardizer:
-    """Means and sample standard deviations of ``columns`` in one pass."""
+def fit_standardizer(df: DataFrame, columns, extra: dict | None = None) -> Standardizer:
+    """Means and sample standard deviations of ``columns`` in one pass.
+
+    ``extra`` maps names to further aggregate expressions computed in the
+    same pass; their values come back in ``Standardizer.extra``.
+    """
     columns = tuple(columns)
-    aggs = []
+    extra = extra or {}
+    aggs = [expr.alias(f"x_{name}") for name, expr in extra.items()]
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_samp(x).alias(f"s_{c}")]
     row = df.agg(*aggs).first()
     means = tuple(float(row[f"m_{c}"] or 0.0) for c in columns)
     stds = tuple(None if row[f"s_{c}"] is None else float(row[f"s_{c}"]) for c in columns)
-    return Standardizer(columns, means, stds)
+    return Standardizer(columns, means, stds, {name: row[f"x_{name}"] for name in extra})
 
 
 @dataclass

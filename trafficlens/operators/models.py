@@ -120,17 +120,19 @@ def _estimator(spec: ModelSpec):
 
 
 def fit(train: DataFrame, spec: ModelSpec) -> FittedModel:
-    """Fit numbering, scaler and estimator on ``train`` (labelled rows)."""
-    classes = train.agg(
-        F.count_if(F.col("label") == 1.0).alias("p"), F.count_if(F.col("label") != 1.0).alias("n")
-    ).first()
-    if not classes["p"] or not classes["n"]:
-        raise ValueError(
-            f"training needs both classes: {classes['p']} error rows and {classes['n']} non-error rows"
-        )
+    """Fit numbering, scaler and estimator on ``train`` (labelled rows).
+
+    The class sizes are counted in the scaler's pass; training fails with a
+    clear message when either class is missing.
+    """
     path_index = fit_path_index(train)
     indexed = path_index.transform(train)
-    scaler = fit_standardizer(indexed, spec.features)
+    classes = {"p": F.count_if(F.col("label") == 1.0), "n": F.count_if(F.col("label") != 1.0)}
+    scaler = fit_standardizer(indexed, spec.features, classes)
+    if not scaler.extra["p"] or not scaler.extra["n"]:
+        raise ValueError(
+            f"training needs both classes: {scaler.extra['p']} error rows and {scaler.extra['n']} non-error rows"
+        )
     vectors = spread_for_reuse(
         indexed.select(
             array_to_vector(scaler.features()).alias("_vec"),
