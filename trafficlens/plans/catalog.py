@@ -218,11 +218,18 @@ def cluster_requests(spark, tables_dir):
 
 
 def cluster_summary(spark, tables_dir):
-    return models.cluster_summary(models.cluster_requests(typed_web_log(spark, tables_dir), 3))
+    summary, _ = R.clusters_small(typed_web_log(spark, tables_dir), 3, 0)
+    return spark.createDataFrame(
+        [tuple(r) for r in summary],
+        "cluster int, count bigint, avg_response_time_ms double, max_response_time_ms int, min_response_time_ms int",
+    )
 
 
 def cluster_samples(spark, tables_dir):
-    return models.cluster_samples(models.cluster_requests(typed_web_log(spark, tables_dir), 3), 10)
+    _, samples = R.clusters_small(typed_web_log(spark, tables_dir), 3, 10)
+    return spark.createDataFrame(
+        [tuple(r) for r in samples], "path string, status_code int, response_time_ms int, cluster int"
+    )
 
 
 def report_clusters(spark, tables_dir):

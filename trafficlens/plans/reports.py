@@ -122,6 +122,14 @@ CLUSTER_REPORT_SCHEMA = (
 )
 
 
+def clusters_small(typed: DataFrame, k: int = 3, n: int = 10) -> tuple[list, list]:
+    """Cluster summary rows and the first ``n`` clustered rows, from one cached fit."""
+    narrow = typed.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY)
+    with cached_log(narrow) as log:
+        clustered = models.fit_clusters(log, k).assign(log)
+        return models.cluster_summary(clustered).collect(), models.cluster_samples(clustered, n).collect()
+
+
 def report_clusters(typed: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
     """Cluster sizes and latency spread, with a sample of clustered rows.
 
@@ -129,11 +137,7 @@ def report_clusters(typed: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
     parts are computed; both are small (k rows and n rows).
     """
     spark = typed.sparkSession
-    narrow = typed.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY)
-    with cached_log(narrow) as log:
-        clustered = models.fit_clusters(log, k).assign(log)
-        summary = models.cluster_summary(clustered).collect()
-        samples = models.cluster_samples(clustered, n).collect()
+    summary, samples = clusters_small(typed, k, n)
     rows = [("cluster_summary", *tuple(r), None, None, None) for r in summary]
     rows += [("samples", r["cluster"], None, None, None, None, r[S.PATH], r[S.STATUS], r[S.LATENCY]) for r in samples]
     return spark.createDataFrame(rows, CLUSTER_REPORT_SCHEMA)
