@@ -195,3 +195,20 @@ def test_random_split_keeps_every_row_once(spark, synthetic):
     assert counts["train"] + counts["test"] == 20_000
     assert 0.75 < counts["train"] / 20_000 < 0.85
     assert split.select(S.REQUEST_ID).distinct().count() == 20_000
+
+
+def test_fitted_model_round_trip(spark, synthetic, scratch):
+    import os
+
+    spec = models.PRESETS["error_lr"]
+    data = models.examples(synthetic, spec)
+    fitted = models.fit(data.where(F.col("split") == "train"), spec)
+    before = {r[S.REQUEST_ID]: r["score"] for r in fitted.score(data).select(S.REQUEST_ID, "score").collect()}
+    path = os.path.join(scratch, "model")
+    fitted.save(path)
+    loaded = models.FittedModel.load(spark, path)
+    after = {r[S.REQUEST_ID]: r["score"] for r in loaded.score(data).select(S.REQUEST_ID, "score").collect()}
+    assert loaded.spec == spec and before.keys() == after.keys()
+    assert all(abs(before[k] - after[k]) < 1e-12 for k in before)
+    with pytest.raises(Exception):
+        fitted.save(path)

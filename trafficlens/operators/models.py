@@ -21,9 +21,15 @@ depend on the random start.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import json
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -94,6 +100,37 @@ class FittedModel:
         with_index = self.path_index.transform(df)
         return with_index.withColumn("features", self.scaler.features())
 
+    def save(self, path: str) -> None:
+        """Write the fitted model under ``path``, which must not exist yet.
+
+        The estimator goes to ``estimator/``, the path numbering to
+        ``paths/`` and the scaler and spec to ``meta/`` as one JSON line.
+        """
+        spark = self.path_index.table.sparkSession
+        self.model.write().save(f"{path}/estimator")
+        self.path_index.table.write.parquet(f"{path}/paths")
+        meta = {
+            "spec": asdict(self.spec),
+            "spare": self.path_index.spare,
+            "size_bytes": self.path_index.size_bytes,
+            "null_count": self.path_index.null_count,
+            "columns": list(self.scaler.columns),
+            "means": list(self.scaler.means),
+            "stds": list(self.scaler.stds),
+        }
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.text(f"{path}/meta")
+
+    @classmethod
+    def load(cls, spark, path: str) -> FittedModel:
+        """Read a model written by :meth:`save`."""
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        raw = meta["spec"]
+        spec = ModelSpec(**{**raw, "features": tuple(raw["features"])})
+        loader = LogisticRegressionModel if spec.estimator == "lr" else GBTClassificationModel
+        paths = PathIndex(spark.read.parquet(f"{path}/paths"), meta["spare"], meta["size_bytes"], meta["null_count"])
+        scaler = Standardizer(tuple(meta["columns"]), tuple(meta["means"]), tuple(meta["stds"]))
+        return cls(spec, paths, scaler, loader.load(f"{path}/estimator"))
+
     def score(self, df: DataFrame, threshold: float | None = None) -> DataFrame:
         """Add ``path_index``, ``features``, ``score`` and ``prediction``."""
         threshold = self.spec.threshold if threshold is None else threshold
