@@ -137,8 +137,10 @@ def with_quality(docs: DataFrame, weights: list[int], text_col: str = "text") ->
     total = F.aggregate("_grams", F.lit(0).cast("long"), lambda sum_, g: sum_ + F.get(table, g.cast("int")))
     ratio = F.when(F.size("_grams") > 0, total * UNIT / F.size("_grams")).otherwise(0.0)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    # Always true.  A filter on the verdict stays above it; pushed down, it would compute every step again.
+    evaluated = F.monotonically_increasing_id() >= 0
     return (
         scored.withColumns({"base_failed": failed, "target_ratio": ratio})
         .drop("_grams")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("target_ratio") >= THRESHOLD))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("target_ratio") >= THRESHOLD) & evaluated)
     )
