@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.llm.storage import stored
-from trafficlens.llm.tokens import shared_encoder
+from trafficlens.llm.tokens import shared_encoder, smaller
 
 MAX_TOKENS = 1024
 END_ID = 2
@@ -60,7 +60,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path)
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in smaller(batches):
             rows, pieces = [], []
             for k, packed in enumerate(encoder.encode(batch.column(1).to_pylist())):
                 packed += end

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.llm.tokens import shared_encoder
+from trafficlens.llm.tokens import shared_encoder, smaller
 
 END_ID = 0
 #: Bytes of text that one shard holds.
@@ -59,7 +59,7 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, total = shared_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in smaller(batches):
             packed = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int64)
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))

@@ -11,14 +11,18 @@ import functools
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+
 #: Characters with Unicode's White_Space property.
 SPACE = "\t-\r \x85\xa0  -     　"
 #: White space and the word behind it, or white space at the end of a text.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Words that one Python worker remembers, and text it looks at in one go.
-REMEMBERED = 400_000
-CHARS_AT_ONCE = 1_000_000
+REMEMBERED = 150_000
+CHARS_AT_ONCE = 500_000
+#: Documents whose ids one Arrow batch carries.
+ROWS_AT_ONCE = 1000
 
 
 class TextEncoder:
@@ -65,6 +69,13 @@ class TextEncoder:
                 del self.known[word]
 
 
+def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``, so that few ids are held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 @functools.cache
 def shared_encoder(path: str) -> TextEncoder:
     """One encoder for each tokenizer file and Python worker."""
