@@ -127,8 +127,9 @@ def write_archives(
     )
     same = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
     shared = same.agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    other = ~F.col("id").eqNullSafe(F.col("first"))
     marked = join_narrow(rows, stored(shared, "shared-payloads"), "digest", "left").select(
-        F.col("id").cast("string"), "url", "html", F.when(F.col("id") != F.col("first"), F.col("first").cast("string"))
+        F.col("id").cast("string"), "url", "html", F.when(other, F.col("first").cast("string"))
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
