@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,21 @@ def test_state_partitions_leave_the_session_setting_alone(spark, small_tables, s
     got = live_summary.live_request_summary(spark, folder, state, ckpt, state_partitions=3).collect()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert as_bag(got) == as_bag(traffic_report(typed_log(log), with_method=True).collect())
+
+
+def test_late_files_and_broken_publishes(spark, scratch):
+    folder, state, ckpt = (os.path.join(scratch, n) for n in ("log", "state", "ckpt"))
+    rows = [("2026-01-01T00:00:00", "GET", "/a", "200", "5")]
+    batch = spark.createDataFrame(rows, "timestamp string, method string, path string, status_code string, response_time_ms string")
+    append_request_log(batch, folder)
+    live_summary.live_request_summary(spark, folder, state, ckpt)
+    seen = set(os.listdir(folder))
+    append_request_log(batch, folder)
+    ten_days_ago = time.time() - 10 * 86400
+    for name in set(os.listdir(folder)) - seen:
+        os.utime(os.path.join(folder, name), (ten_days_ago, ten_days_ago))
+    want = as_bag(traffic_report(typed_log(batch.unionByName(batch)), with_method=True).collect())
+    assert as_bag(live_summary.live_request_summary(spark, folder, state, ckpt).collect()) == want
+    # A publish that broke off has no commit mark and is passed over.
+    os.makedirs(os.path.join(state, "state-999999999999-broken"))
+    assert as_bag(live_summary.live_report(spark, state).collect()) == want

@@ -12,9 +12,10 @@ those, so the report is a small batch query over the state table.
   a file.
 * There is no watermark: figures are all-time totals, so a late line counts
   whenever it arrives.
-* Every trigger publishes the complete state table with ``foreachBatch``
-  overwriting one Parquet folder; replaying a trigger after a failure
-  rewrites the same table, so the published table is exactly-once.
+* Every trigger publishes the complete state table with ``foreachBatch`` as a
+  new Parquet folder.  Readers take the latest folder whose write was
+  committed, so a broken or running publish leaves the last full state in
+  place, and a trigger replayed after a failure publishes the same table again.
 
 State grows with the number of distinct keys, which grows with distinct
 paths; on a cluster use the RocksDB state store provider for large state.
@@ -22,8 +23,9 @@ paths; on a cluster use the RocksDB state store provider for large state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
@@ -68,7 +70,7 @@ def run_live_summary(
     """
 
     def publish(state: DataFrame, epoch_id: int) -> None:
-        state.write.mode("overwrite").parquet(state_path)
+        state.write.parquet(f"{state_path}/state-{epoch_id:012d}-{uuid.uuid4().hex}")
 
     writer = (
         summary_state(stream_log_folder(spark, log_folder, fields, max_files_per_trigger), keys)
@@ -95,15 +97,25 @@ STATE_SCHEMA = (
 )
 
 
+def latest_state(spark: SparkSession, state_path: str) -> str | None:
+    """The newest committed state folder, or None when nothing was ever published."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    marks = hadoop.Path(f"{state_path}/state-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    done = [(m.getModificationTime(), m.getPath().getParent().toString()) for m in found]
+    return max(done)[1] if done else None
+
+
 def live_report(spark: SparkSession, state_path: str, with_method: bool = True) -> DataFrame:
     """The long report ``(section, key, count, value)`` from published state.
 
     Before the first trigger has published anything the report is that of
-    an empty log.
+    an empty log.  A published state that cannot be read is an error.
     """
-    try:
-        state = spark.read.parquet(state_path)
-    except AnalysisException:
+    latest = latest_state(spark, state_path)
+    if latest:
+        state = spark.read.parquet(latest)
+    else:
         state = spark.createDataFrame([], STATE_SCHEMA)
         if not with_method:
             state = state.drop(S.METHOD)
