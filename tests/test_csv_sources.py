@@ -124,3 +124,39 @@ def test_append_types_timestamps_as_iso_text(spark, scratch):
     text = csv_logs.read_log_folder(spark, scratch + "/log").first()
     assert text["timestamp"] == "2026-01-01T10:11:12"
     assert typed_log(csv_logs.read_log_folder(spark, scratch + "/log")).first()["response_time_ms"] == 15
+
+
+def test_empty_text_null_and_skipped_hours_read_back(spark, scratch):
+    from trafficlens.sources.csv_logs import read_log_folder
+    from trafficlens.sources.request_log_sink import append_request_log
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql(
+            "SELECT timestamp_ntz'2026-03-08 02:30:00' AS timestamp, '' AS method, NULL AS path, 200 AS status_code, 5 AS response_time_ms"
+        )
+        append_request_log(rows, f"{scratch}/log")
+        got = [tuple(r) for r in read_log_folder(spark, f"{scratch}/log").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2026-03-08T02:30:00", "", None, "200", "5")]
+
+
+def test_line_numbers_do_not_depend_on_the_splits_at_run_time(spark, scratch):
+    from trafficlens import schema as S
+    from trafficlens.sources.csv_logs import scan_log_csv
+
+    lines = [f"2026-01-01T00:00:00,u1,/{i},200,{i}" for i in range(3000)]
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write("\n".join([",".join(S.WEB_LOG_FIELDS), *lines]) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "20000")
+        scan = scan_log_csv(spark, scratch, S.WEB_LOG_FIELDS)
+        spark.conf.set(key, "7000")
+        got = {r["line_no"]: r["path"] for r in scan.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == {i + 2: f"/{i}" for i in range(3000)}

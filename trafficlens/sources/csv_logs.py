@@ -36,6 +36,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A field without quotes and text is NULL, a quoted one without text is empty.  The
+# marker stands for NULL inside the reader only; it is a code point that text never holds.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\uffff", "emptyValue": ""}
 
 
 def _ddl(fields) -> str:
@@ -63,12 +66,16 @@ def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
     expected = ",".join(fields).lower()
     source = spark.read.option("lineSep", "\n").text(path)
     partition_cols = [c for c in source.columns if c != "value"]
-    lines = source.select(
-        *partition_cols,
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("_line"),
+    # Stored once: how Spark splits the files depends on the cores it has at that moment,
+    # and the positions counted below must be those of the lines returned.
+    lines = reliable_checkpoint(
+        source.select(
+            *partition_cols,
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("_line"),
+        )
     )
     per_split = lines.groupBy("source_file", "_start").agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -124,16 +131,20 @@ def read_log_folder(spark: SparkSession, path: str, fields=S.REQUEST_LOG_FIELDS)
     """
     return (
         spark.read.schema(S.text_schema(fields))
-        .options(header="true", enforceSchema="false", multiLine="true", **CSV_OPTIONS)
+        .options(header="true", enforceSchema="false", multiLine="true", **READ_OPTIONS)
         .csv(path)
     )
 
 
 def stream_log_folder(spark: SparkSession, path: str, fields=S.REQUEST_LOG_FIELDS, max_files: int | None = None) -> DataFrame:
-    """The same folder as a stream: each new file is read once, as it appears."""
+    """The same folder as a stream: each new file is read once, as it appears.
+
+    Files count however old they are.  By default Spark would skip those whose
+    modification time lies a week behind the newest file it has seen.
+    """
     reader = (
         spark.readStream.schema(S.text_schema(fields))
-        .options(header="true", enforceSchema="false", multiLine="true", **CSV_OPTIONS)
+        .options(header="true", enforceSchema="false", multiLine="true", maxFileAge="36500d", **READ_OPTIONS)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

@@ -6,7 +6,7 @@ stream sees each batch exactly once.  Every file carries the header.  Fields
 are written as text with RFC 4180 quoting and no trimming, so commas,
 quotes, carriage returns and non-ASCII text read back unchanged with
 :func:`trafficlens.sources.csv_logs.read_log_folder`; NULL is written as an
-empty unquoted field and reads back as NULL.
+empty unquoted field and reads back as NULL; empty text is quoted and stays empty.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from trafficlens import schema as S
 from trafficlens.sources.csv_logs import CSV_OPTIONS
 
+# Readers take a file with line breaks in its fields as one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
 
 def log_text(df: DataFrame, fields=S.REQUEST_LOG_FIELDS) -> DataFrame:
     """Render log columns as text: ISO timestamps to the second, decimal ints."""
@@ -25,7 +28,7 @@ def log_text(df: DataFrame, fields=S.REQUEST_LOG_FIELDS) -> DataFrame:
         c = F.col(f)
         kind = dict(df.dtypes)[f]
         if kind.startswith("timestamp"):
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+            c = F.translate(F.substring(c.cast("string"), 1, 19), " ", "T")  # the wall-clock time as it stands
         elif kind != "string":
             c = c.cast("string")
         out.append(c.alias(f))
@@ -41,7 +44,7 @@ def append_log(batch: DataFrame, folder: str, fields=S.REQUEST_LOG_FIELDS) -> No
     (
         log_text(batch, fields)
         .write.mode("append")
-        .options(header="true", quoteAll="false", escapeQuotes="true", **CSV_OPTIONS)
+        .options(maxRecordsPerFile=str(ROWS_PER_FILE), header="true", quoteAll="false", escapeQuotes="true", **CSV_OPTIONS)
         .csv(folder)
     )
 
