@@ -19,7 +19,7 @@ TS_RE = re.compile(
 def python_int(text):
     if text is None:
         return None
-    t = text.strip(" ")
+    t = text.strip(" \t\n\x0b\f\r")
     if not INT_RE.fullmatch(t):
         return None
     v = int(t)
@@ -29,7 +29,7 @@ def python_int(text):
 def python_timestamp(text):
     if text is None:
         return None
-    m = TS_RE.fullmatch(text.strip(" "))
+    m = TS_RE.fullmatch(text.strip(" \t\n\x0b\f\r"))
     if not m:
         return None
     y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])

@@ -3,18 +3,18 @@
 Raw logs keep every field as text.  These expressions decide, per field,
 whether the text is a valid value:
 
-* timestamp: after trimming spaces, ``yyyy-MM-dd``, then ``T`` or one space,
+* timestamp: after trimming white space, ``yyyy-MM-dd``, then ``T`` or one space,
   then ``HH:mm:ss``, optionally ``.`` and 1 to 6 fraction digits, optionally
   ``Z`` or a ``+HH:MM`` / ``-HH:MM`` offset.  The offset is dropped so the
   wall-clock time stays, and the value must be a real calendar date and time.
   The result is a zone-less ``timestamp_ntz``, so the session zone changes
   nothing.
-* status code and latency: after trimming spaces, an optional sign and
+* status code and latency: after trimming white space, an optional sign and
   decimal digits within the 32-bit range.  ``12.5``, ``abc``, ``1e3``,
   overflow and blanks are not integers.
 
-Lenient mode turns invalid text into NULL; strict mode fails the job on the
-first non-NULL field that would become NULL.  Everything is a built-in
+Lenient mode turns invalid text into NULL; strict mode reads the table once
+beforehand and fails if any non-NULL field would become NULL.  Everything is a built-in
 expression, so typing stays inside whole-stage code generation.
 """
 
@@ -27,9 +27,11 @@ from trafficlens import schema as S
 
 # Accepted timestamp text: date, 'T' or space, time, optional fraction of 1-6
 # digits, optional 'Z' or +HH:MM / -HH:MM offset.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # Accepted integer text: optional sign, then ASCII decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 MODES = ("lenient", "strict")
 
@@ -45,13 +47,13 @@ def parse_timestamp(text) -> Column:
     the calendar and keeps the wall-clock time of text with an offset, so
     one regular expression per value suffices.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_int(text) -> Column:
     """32-bit integer from log text, NULL when the text is not an integer."""
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
@@ -68,20 +70,17 @@ def _check_mode(mode: str) -> None:
 
 
 def strict_guard(df: DataFrame, columns) -> DataFrame:
-    """Fail the job when any listed raw text field does not type.
+    """Fail when any listed raw text field does not type.
 
-    The guard is a filter, so the optimiser cannot prune it away even when a
-    later step reads none of the typed columns.
+    Counts the failures of the whole table first, so that a filter applied
+    later cannot hide a bad row.
     """
-    messages = []
-    for c in columns:
-        raw = F.col(c)
-        failed = raw.isNotNull() & PARSERS[c](raw).isNull()
-        messages.append(
-            F.when(failed, F.concat(F.lit(f"strict typing failed: {c} = '"), raw, F.lit("'")))
-        )
-    first = F.coalesce(*messages)
-    return df.where(F.when(first.isNotNull(), F.raise_error(first)).otherwise(F.lit(True)))
+    for row in typing_errors(df.select(*columns)).collect() if columns else ():
+        if row["failed_rows"]:
+            raise ValueError(
+                f"strict typing failed: {row['failed_rows']} fields of {row['column_name']}, such as {row['example']!r}"
+            )
+    return df
 
 
 def type_columns(df: DataFrame, columns=S.TYPED_COLUMNS, mode: str = "lenient") -> DataFrame:
