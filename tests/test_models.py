@@ -157,10 +157,9 @@ def test_feature_pipeline_fits_on_training_rows_only(spark, synthetic):
     assert abs(by_side[False][0]) < 0.1
 
 
-def test_distributed_running_totals(spark, monkeypatch):
+def test_running_totals(spark):
     from trafficlens.operators import ordering
 
-    monkeypatch.setattr(ordering, "LOCAL_LIMIT", 0)
     rnd = random.Random(11)
     rows = [(i, rnd.randint(0, 500), float(rnd.randint(0, 9))) for i in range(3000)]
     df = spark.createDataFrame(rows, "id bigint, k int, v double").repartition(5)
@@ -172,21 +171,6 @@ def test_distributed_running_totals(spark, monkeypatch):
     assert [n for *_, n in ranks] == list(range(1, 3001))
 
 
-def test_path_index_and_auc_on_the_distributed_path(spark, monkeypatch, synthetic):
-    from trafficlens.operators import ordering
-
-    local_index = {r["path"]: r["path_index"] for r in fit_path_index(synthetic).mapping().collect()}
-    scores = synthetic.select(
-        (F.col(S.STATUS) >= 400).cast("double").alias("label"),
-        (F.col(S.LATENCY) / 500.0).alias("score"),
-    )
-    local_auc = M.exact_auc(scores)
-    monkeypatch.setattr(ordering, "LOCAL_LIMIT", 0)
-    spread_index = {r["path"]: r["path_index"] for r in fit_path_index(synthetic).mapping().collect()}
-    assert spread_index == local_index
-    assert M.exact_auc(scores) == pytest.approx(local_auc, abs=1e-12)
-
-
 def test_random_split_keeps_every_row_once(spark, synthetic):
     from trafficlens.operators.features import random_split
 

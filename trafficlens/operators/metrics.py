@@ -41,7 +41,7 @@ def score_table(scored: DataFrame) -> tuple[DataFrame, int]:
 
 def auc_from_table(table: DataFrame, rows: int) -> float | None:
     """Mann-Whitney AUC from per-score counts; None without both classes."""
-    cumulative = running_totals(table, [F.asc("score")], {"neg_upto": F.col("neg")}, known_rows=rows)
+    cumulative = running_totals(table, [F.asc("score")], {"neg_upto": F.col("neg")})
     row = cumulative.agg(
         F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") * 0.5)).alias("wins"),
         F.sum("pos").alias("p"),

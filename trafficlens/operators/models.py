@@ -170,12 +170,10 @@ def fit(train: DataFrame, spec: ModelSpec) -> FittedModel:
         raise ValueError(
             f"training needs both classes: {scaler.extra['p']} error rows and {scaler.extra['n']} non-error rows"
         )
-    vectors = spread_for_reuse(
-        indexed.select(
-            array_to_vector(scaler.features()).alias("_vec"),
-            "label",
-            *(["weight"] if spec.weighted else []),
-        )
+    vectors = indexed.select(
+        array_to_vector(scaler.features()).alias("_vec"),
+        "label",
+        *(["weight"] if spec.weighted else []),
     )
     # MLlib caches its own blocks of training instances for the iterations.
     model = _estimator(spec).fit(vectors)
@@ -282,9 +280,10 @@ def fit_clusters(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 5
     """Fit k-means on rows with status and latency; paths are numbered on all rows."""
     path_index = fit_path_index(typed)
     kept = typed.where(F.col(S.STATUS).isNotNull() & F.col(S.LATENCY).isNotNull())
-    indexed = path_index.transform(kept.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY))
+    # Spread before the join: counting the partitions of a joined table would run its shuffles.
+    indexed = path_index.transform(spread_for_reuse(kept.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY)))
     scaler = fit_standardizer(indexed, CLUSTER_FEATURES)
-    vectors = spread_for_reuse(indexed.withColumn("_vec", array_to_vector(scaler.features()))).persist()
+    vectors = indexed.withColumn("_vec", array_to_vector(scaler.features())).persist()
     try:
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_vec", predictionCol="_raw"
