@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.llm import bpe, packing, token_store, web_archive
-from trafficlens.llm.tokens import TextEncoder
+from trafficlens.llm.tokens import ByteEncoder, TextEncoder, shared_encoder
 
 TOKENIZERS = {name: os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json") for name in ("byte_bpe_50k", "word_bpe_49k")}
 BYTES, WORDS = TOKENIZERS.values()
@@ -28,7 +28,9 @@ def _texts(count: int) -> list[str]:
 def test_ids_equal_the_library(path):
     encoder, texts = TextEncoder(path), _texts(3000)
     want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+    for own in (encoder, shared_encoder(path)):
+        assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == want
+    assert isinstance(shared_encoder(path), ByteEncoder) == (path == BYTES)
 
 
 @pytest.mark.parametrize("path", TOKENIZERS.values(), ids=TOKENIZERS)

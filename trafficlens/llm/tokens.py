@@ -8,7 +8,9 @@ row.  Words repeat; each is encoded once and looked up afterwards.
 from __future__ import annotations
 
 import functools
+import json
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Words that one Python worker remembers, and text it looks at in one go.
-REMEMBERED = 150_000
+REMEMBERED = 1_000_000
 CHARS_AT_ONCE = 500_000
 #: Documents whose ids one Arrow batch carries.
 ROWS_AT_ONCE = 1000
@@ -76,7 +78,56 @@ def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
+class ByteEncoder:
+    """The same ids for byte-level BPE files, several times faster, through tiktoken.
+
+    It needs a vocabulary whose ids rise in the order of the merges, as they then serve
+    as ranks.  Special tokens written out in a text count, as they do in the library.
+    """
+
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, spec: dict):
+        import tiktoken
+
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        bytes_of = _byte_alphabet()
+        ranks = {bytes(bytes_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.coding = tiktoken.Encoding("bytes", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = list(special)
+
+    @staticmethod
+    def reads(spec: dict) -> bool:
+        """Whether a tokenizer file is of the kind that this class can stand in for."""
+        model, split = spec["model"], spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+            return False
+        if model["type"] != "BPE" or model["end_of_word_suffix"] or any(not t["special"] for t in spec["added_tokens"]):
+            return False
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        ids = [model["vocab"]["".join(pair)] for pair in pairs]
+        return all(a < b for a, b in zip(ids, ids[1:])) and min(ids, default=256) >= 256
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order.  A missing text counts as empty."""
+        for text in texts:
+            if text and any(s in text for s in self.special):
+                ids = self.coding.encode(text, allowed_special="all")
+            else:
+                ids = self.coding.encode_ordinary(text or "")
+            yield array("I", ids).tobytes()
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 @functools.cache
-def shared_encoder(path: str) -> TextEncoder:
-    """One encoder for each tokenizer file and Python worker."""
-    return TextEncoder(path)
+def shared_encoder(path: str) -> TextEncoder | ByteEncoder:
+    """One encoder for each tokenizer file and Python worker, the faster one if it fits the file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return ByteEncoder(spec) if ByteEncoder.reads(spec) else TextEncoder(path)
