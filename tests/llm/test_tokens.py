@@ -33,6 +33,12 @@ def test_ids_equal_the_library(path):
     assert isinstance(shared_encoder(path), ByteEncoder) == (path == BYTES)
 
 
+def test_a_million_spaces():
+    text = "word" + " " * 1_000_001 + "end"
+    ids = np.frombuffer(next(shared_encoder(BYTES).encode([text])), "<u4").tolist()
+    assert ids == TextEncoder(BYTES).tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("path", TOKENIZERS.values(), ids=TOKENIZERS)
 @pytest.mark.parametrize("alphabet", ["ab", "theringan", "don't'sve!", "漢字a", "😀é1", "éİΣ"])
 def test_long_unsplit_text_is_joined_exactly(path, alphabet):

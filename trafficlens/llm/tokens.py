@@ -20,6 +20,10 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: White space and the word behind it, or white space at the end of a text.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+#: Runs of white space that are too long for tiktoken, which gives up at a million characters.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
 #: Words that one Python worker remembers, and text it looks at in one go.
 REMEMBERED = 1_000_000
 CHARS_AT_ONCE = 500_000
@@ -27,6 +31,16 @@ CHARS_AT_ONCE = 500_000
 ROWS_AT_ONCE = 1000
 
 
+def load_tokenizer(path: str):
+    """The tokenizer of a file, without the truncation and padding that the file may ask for."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids without special tokens.
 
@@ -35,11 +49,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, encode_words: Callable | None = None):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(path)
         self.encode_words = encode_words or self._encode_words
         self.known: dict[str, bytes] = {}
 
@@ -83,19 +93,25 @@ class ByteEncoder:
 
     It needs a vocabulary whose ids rise in the order of the merges, as they then serve
     as ranks.  Special tokens written out in a text count, as they do in the library.
+    The rare text with a very long run of white space is left to the library itself.
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, spec: dict):
+    def __init__(self, path: str, spec: dict):
         import tiktoken
 
+        self.path = path
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         bytes_of = _byte_alphabet()
         ranks = {bytes(bytes_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.coding = tiktoken.Encoding("bytes", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = list(special)
 
+    @functools.cached_property
+    def library(self):
+        return load_tokenizer(self.path)
+
     @staticmethod
     def reads(spec: dict) -> bool:
         """Whether a tokenizer file is of the kind that this class can stand in for."""
@@ -111,7 +127,9 @@ class ByteEncoder:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order.  A missing text counts as empty."""
         for text in texts:
-            if text and any(s in text for s in self.special):
+            if text and len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+                ids = self.library.encode(text, add_special_tokens=False).ids
+            elif text and any(s in text for s in self.special):
                 ids = self.coding.encode(text, allowed_special="all")
             else:
                 ids = self.coding.encode_ordinary(text or "")
@@ -130,4 +148,4 @@ def shared_encoder(path: str) -> TextEncoder | ByteEncoder:
     """One encoder for each tokenizer file and Python worker, the faster one if it fits the file."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    return ByteEncoder(spec) if ByteEncoder.reads(spec) else TextEncoder(path)
+    return ByteEncoder(path, spec) if ByteEncoder.reads(spec) else TextEncoder(path)
