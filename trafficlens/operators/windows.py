@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
-from trafficlens.functions.clock import EPOCH, epoch_micros
+from trafficlens.functions.clock import epoch_micros, from_epoch_micros
 from trafficlens.session import join_small, reliable_checkpoint
 
 RANK_COLUMNS = (S.PATH, S.LATENCY, "rank")
@@ -159,10 +159,7 @@ def latency_moving_average(typed: DataFrame, partitions: int | None = None) -> D
     )
     schema = "_us bigint, path string, response_time_ms int, moving_avg_response_time_ms double"
     means = ranged.mapInArrow(_frame_means(_halo(tails)), schema)
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    seconds = (F.col("_us").cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(24,6)")
-    ts = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-    return means.select(ts.alias(S.TIMESTAMP), S.PATH, S.LATENCY, "moving_avg_response_time_ms")
+    return means.select(from_epoch_micros("_us").alias(S.TIMESTAMP), S.PATH, S.LATENCY, "moving_avg_response_time_ms")
 
 
 def windows_report(typed: DataFrame) -> DataFrame:

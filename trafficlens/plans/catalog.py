@@ -20,8 +20,10 @@ from trafficlens.functions.urls import request_records as to_request_records
 from trafficlens.operators import features as FE
 from trafficlens.operators import metrics as M
 from trafficlens.operators import models
+from trafficlens.operators import monitoring as MO
 from trafficlens.operators import sql as Q
 from trafficlens.operators import summaries as SU
+from trafficlens.operators import visits
 from trafficlens.operators import windows as W
 from trafficlens.plans import reports as R
 from trafficlens.session import work_dir
@@ -173,6 +175,28 @@ def latency_moving_average(spark, tables_dir):
     return W.latency_moving_average(typed_web_log(spark, tables_dir))
 
 
+# --- operations --------------------------------------------------------------------
+
+def error_bursts(spark, tables_dir):
+    return MO.error_bursts(typed_web_log(spark, tables_dir), 5, 0.25)
+
+
+def release_impact(spark, tables_dir, released_at: str = "2026-01-16T12:00:00"):
+    return MO.release_impact(typed_web_log(spark, tables_dir), released_at)
+
+
+def latency_percentiles_by_path(spark, tables_dir):
+    return MO.latency_percentiles(MO.latency_sketches(typed_web_log(spark, tables_dir)))
+
+
+def peak_concurrency(spark, tables_dir):
+    return MO.peak_concurrency(table(spark, tables_dir, "finished_requests"))
+
+
+def visitor_sessions(spark, tables_dir):
+    return visits.visitor_sessions(typed_web_log(spark, tables_dir), 30)
+
+
 # --- features ----------------------------------------------------------------------
 
 def train_test_split(spark, tables_dir):
@@ -323,6 +347,10 @@ def report_model_comparison(spark, tables_dir):
     return R.report_model_comparison(typed_web_log(spark, tables_dir))
 
 
+def backtest_error_model(spark, tables_dir):
+    return R.backtest_error_model(typed_web_log(spark, tables_dir))
+
+
 # --- reports ---------------------------------------------------------------------------
 
 def report_traffic(spark, tables_dir, mode: str = "lenient"):

@@ -20,17 +20,19 @@ from trafficlens import schema as S
 from trafficlens.operators import metrics as M
 from trafficlens.operators import models
 from trafficlens.operators.sql import sql_traffic_report
-from trafficlens.functions.columns import grade_with_udf
+from trafficlens.functions.columns import error_label, grade_with_udf
+from trafficlens.functions.typing import typed_log
 from trafficlens.operators.summaries import (
-    count_by,
     error_rate,
     mean_latency,
+    order_by_frequency,
     requests_by_grade,
     row_counts,
     traffic_report,
 )
 from trafficlens.operators.windows import windows_report
-from trafficlens.session import reliable_checkpoint
+from trafficlens.session import reliable_checkpoint, spread_for_reuse
+from trafficlens.sources.csv_logs import scan_mixed_folder
 from trafficlens.sources.parquet_store import scan_parquet, scan_partition, write_partitioned
 
 METRIC_SCHEMA = "auc double, accuracy double, false_negatives bigint, test_rows bigint"
@@ -99,9 +101,14 @@ def report_windows(typed: DataFrame) -> DataFrame:
 
 
 def report_grades(typed: DataFrame, use_udf: bool = False) -> DataFrame:
-    """Requests per latency grade, graded by the fixed bounds or the row rule."""
+    """Requests per latency grade, graded by the fixed bounds or the row rule.
+
+    The row rule runs once per distinct latency, not once per request.
+    """
     if use_udf:
-        return count_by(grade_with_udf(typed).select("grade"), "grade")
+        latencies = typed.groupBy(S.LATENCY).agg(F.count(F.lit(1)).alias("_n"))
+        grades = grade_with_udf(latencies).groupBy("grade").agg(F.sum("_n").alias("count"))
+        return order_by_frequency(grades, "grade")
     return requests_by_grade(typed)
 
 
@@ -206,3 +213,61 @@ def threshold_compare(typed: DataFrame, thresholds=(0.5, 0.3)) -> DataFrame:
             counts = M.counts_at(table, t)
             rows.append(dict(counts, threshold=float(t), auc=auc, accuracy=M.bround4(counts["accuracy"])))
     return metrics_frame(spark, rows, "threshold double")
+
+
+BACKTEST_SCHEMA = (
+    "week_start date, train_rows bigint, test_rows bigint, auc double, accuracy double, false_negatives bigint"
+)
+
+
+def backtest_error_model(typed: DataFrame) -> DataFrame:
+    """error_lr tested on each week after training on all earlier weeks.
+
+    Weeks start on Monday.  Rows without a latency or a timestamp are left out.
+    Path numbering, scaling and the model see earlier weeks only.  A week whose
+    training rows hold a single class gets NULL metrics.
+    """
+    day = F.col(S.TIMESTAMP).cast("date")
+    rows = error_label(typed.where(F.col(S.LATENCY).isNotNull() & F.col(S.TIMESTAMP).isNotNull())).select(
+        S.PATH, S.STATUS, S.LATENCY, "label", F.date_sub(day, F.weekday(day)).alias("week_start")
+    )
+    spec = models.PRESETS["error_lr"]
+    results = []
+    with cached_log(spread_for_reuse(rows)) as rows:
+        weeks = rows.groupBy("week_start").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("errors")
+        )
+        seen = errors = 0
+        for week in weeks.orderBy("week_start").collect():
+            if seen:
+                found = {}
+                if 0 < errors < seen:
+                    fitted = models.fit(rows.where(F.col("week_start") < week["week_start"]), spec)
+                    scored = fitted.score(rows.where(F.col("week_start") == week["week_start"]))
+                    found = M.model_metrics(scored, spec.threshold)
+                metrics = [found.get(name) for name in ("auc", "accuracy", "false_negatives")]
+                results.append((week["week_start"], seen, week["n"], *metrics))
+            seen += week["n"]
+            errors += week["errors"]
+    return typed.sparkSession.createDataFrame(results, BACKTEST_SCHEMA)
+
+
+def report_log_folder(spark: SparkSession, folder: str, file_key: str = "source_file") -> DataFrame:
+    """Traffic reports of a folder of raw CSV files that mixes both kinds of log.
+
+    Rows ``(log, section, key, count, value)``: the traffic report of all web logs and
+    that of all request logs.  Every file that is neither gives one row in section
+    ``skipped_files`` with its number of lines, named by ``file_key``: its path, or a
+    partition column of the folder layout.
+    """
+    found = scan_mixed_folder(spark, folder)
+    web = report_traffic(typed_log(found.web_log)).select(F.lit("web_log").alias("log"), "*")
+    requests = report_requests(typed_log(found.request_log)).select(F.lit("request_log").alias("log"), "*")
+    skipped = found.skipped.select(
+        F.lit(None).cast("string").alias("log"),
+        F.lit("skipped_files").alias("section"),
+        F.col(file_key).cast("string").alias("key"),
+        F.col("lines").alias("count"),
+        F.lit(None).cast("double").alias("value"),
+    )
+    return web.unionByName(requests).unionByName(skipped)

@@ -11,6 +11,7 @@ Two readers, for two kinds of folders:
   turns positions into line numbers.  Fields are then parsed with
   ``from_csv``.  Files are still split across tasks, so one huge file is not
   one task.
+  :func:`scan_mixed_folder` does the same for a folder that mixes both kinds of log.
 * :func:`read_log_folder` reads a folder written by
   :func:`trafficlens.sources.request_log_sink.append_log`, with Spark's CSV
   reader and the same quoting rules the writer used.
@@ -22,6 +23,8 @@ letter case) or the job fails with a message naming the file.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,53 +54,45 @@ def header_key(line):
     return F.lower(F.regexp_replace(no_bom, "\r\\z", ""))
 
 
-def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
-    """Data lines of the CSV files under ``path`` with their line numbers.
+def _stored_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Every line with its file, file split and position, and the folder layout's partition columns.
 
-    Returns any partition columns of the folder layout (for example
-    ``file_id`` from ``file_id=<n>`` directories), ``source_file``,
-    ``line_no`` and one text column per expected field.  Lines split at LF;
-    one trailing CR is removed; empty lines are skipped; fields split at
-    commas outside double quotes, a doubled quote inside a quoted field
-    becomes one, an empty field is NULL, missing trailing fields are NULL and
-    extra fields are dropped.  No trimming or case change.
+    Stored once: how Spark splits the files depends on the cores it has at that moment,
+    and the positions that are counted must be those of the lines returned.
     """
-    fields = tuple(fields)
-    expected = ",".join(fields).lower()
     source = spark.read.option("lineSep", "\n").text(path)
     partition_cols = [c for c in source.columns if c != "value"]
-    # Stored once: how Spark splits the files depends on the cores it has at that moment,
-    # and the positions counted below must be those of the lines returned.
-    lines = reliable_checkpoint(
-        source.select(
-            *partition_cols,
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("_line"),
-        )
+    lines = source.select(
+        *partition_cols,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("_line"),
     )
-    per_split = lines.groupBy("source_file", "_start").agg(
+    return reliable_checkpoint(lines), partition_cols
+
+
+def _file_splits(lines: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """One row per file split: its lines, the lines before it and its file's first line."""
+    per_split = lines.groupBy(*partition_cols, "source_file", "_start").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.min("_pos").alias("_first"),
         F.min_by("_line", "_pos").alias("_head"),
     )
     in_file = Window.partitionBy("source_file").orderBy("_start")
-    header = F.first("_head").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    before = F.coalesce(F.sum("_cnt").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    bad = F.concat(
-        F.lit("not a log file with header '"), F.lit(",".join(fields)), F.lit("': "),
-        F.col("source_file"), F.lit(" starts with '"), F.col("_hdr"), F.lit("'"),
-    )
-    splits = (
-        per_split.select("source_file", "_start", "_first", before.alias("_before"), header.alias("_hdr"))
-        .withColumn(
-            "_before",
-            F.when(header_key(F.col("_hdr")) == expected, F.col("_before")).otherwise(F.raise_error(bad)),
-        )
-        .drop("_hdr")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return per_split.withColumns(
+        {
+            "_before": F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)),
+            "_hdr": F.first("_head").over(whole_file),
+        }
     )
-    splits = reliable_checkpoint(splits)
+
+
+def _parsed_lines(lines: DataFrame, splits: DataFrame, partition_cols: list[str], fields) -> DataFrame:
+    """The data lines of the files in ``splits``, numbered and cut into fields."""
+    splits = reliable_checkpoint(splits.select("source_file", "_start", "_first", "_before"))
     n_splits = splits.count()
     numbered = join_small(lines, splits, ["source_file", "_start"], "inner", n_splits * 256).select(
         *partition_cols,
@@ -112,6 +107,58 @@ def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
     )
 
 
+def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
+    """Data lines of the CSV files under ``path`` with their line numbers.
+
+    Returns any partition columns of the folder layout (for example
+    ``file_id`` from ``file_id=<n>`` directories), ``source_file``,
+    ``line_no`` and one text column per expected field.  Lines split at LF;
+    one trailing CR is removed; empty lines are skipped; fields split at
+    commas outside double quotes, a doubled quote inside a quoted field
+    becomes one, an empty field is NULL, missing trailing fields are NULL and
+    extra fields are dropped.  No trimming or case change.
+    """
+    fields = tuple(fields)
+    lines, partition_cols = _stored_lines(spark, path)
+    bad = F.concat(
+        F.lit("not a log file with header '"), F.lit(",".join(fields)), F.lit("': "),
+        F.col("source_file"), F.lit(" starts with '"), F.col("_hdr"), F.lit("'"),
+    )
+    splits = _file_splits(lines, partition_cols)
+    checked = F.when(header_key(F.col("_hdr")) == ",".join(fields), F.col("_before")).otherwise(F.raise_error(bad))
+    return _parsed_lines(lines, splits.withColumn("_before", checked), partition_cols, fields)
+
+
+@dataclass(frozen=True)
+class MixedLogs:
+    """The logs found in one folder, as text, and the files that are neither log.
+
+    ``skipped`` has the partition columns, ``source_file`` and ``lines``.
+    """
+
+    web_log: DataFrame
+    request_log: DataFrame
+    skipped: DataFrame
+
+
+def scan_mixed_folder(spark: SparkSession, path: str) -> MixedLogs:
+    """Read a folder that mixes web logs, request logs and other files.
+
+    Each file's first line decides what it is; the lines are read once and parsed as
+    by :func:`scan_log_csv`.
+    """
+    lines, partition_cols = _stored_lines(spark, path)
+    splits = reliable_checkpoint(_file_splits(lines, partition_cols))
+    header = header_key(F.col("_hdr"))
+    logs = [
+        _parsed_lines(lines, splits.where(header == ",".join(fields)), partition_cols, fields)
+        for fields in (S.WEB_LOG_FIELDS, S.REQUEST_LOG_FIELDS)
+    ]
+    known = header.isin(",".join(S.WEB_LOG_FIELDS), ",".join(S.REQUEST_LOG_FIELDS))
+    skipped = splits.where(~known).groupBy(*partition_cols, "source_file").agg(F.sum("_cnt").alias("lines"))
+    return MixedLogs(*logs, skipped)
+
+
 def scan_web_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Web-log CSV files: header ``timestamp,user_id,path,status_code,response_time_ms``."""
     return scan_log_csv(spark, path, S.WEB_LOG_FIELDS)
