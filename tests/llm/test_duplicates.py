@@ -35,6 +35,13 @@ def test_exact_duplicates(odd, keep, best, hash_of):
     assert Counter(tuple(r) for r in rows) == Counter(want)
 
 
+def test_extra_columns_keep_their_values(spark):
+    names = ["texts", "n", "id", "count", "text_sha256", "a.b"]
+    docs = spark.createDataFrame([(1, "x", *names), (2, "x", *names)], ["doc_id", "text", *names])
+    rows = sorted(map(tuple, exact_dedup.mark_exact_duplicates(docs).collect()))
+    assert rows == [(1, "x", *names, 1, 2, True), (2, "x", *names, 1, 2, False)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.mark_exact_duplicates(none).count() == 0

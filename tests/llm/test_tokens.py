@@ -85,7 +85,8 @@ def test_packing_keeps_every_limit(docs, by):
 def test_packing_wastes_little(spark):
     rng = random.Random(8)
     pieces = spark.createDataFrame([(i, rng.randint(1, 400)) for i in range(3000)], "doc_id long, length long")
-    packed = packing.pack_pieces(pieces)
+    packed = packing.pack_pieces(pieces.withColumn("_group", F.lit("kept")))
+    assert packed.where("_group = 'kept'").count() == 3000
     total, used = packed.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
     assert used <= 1.01 * total / 1024 + 1
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from trafficlens.llm.storage import join_narrow, stored
 
 MARKS = ("keep_id", "group_size", "kept")
-HASH, TEXT = "_content_hash", "_content"
+# Working columns; their names keep clear of the columns that documents carry.
+HASH, TEXT, TEXTS = "_content_hash", "_content", "_texts_with_hash"
 
 
 def content_hash(text: Column) -> Column:
@@ -53,16 +54,16 @@ def mark_exact_duplicates(
     texts = copies.groupBy(HASH, TEXT).agg(best("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(
         texts.groupBy(HASH).agg(
-            F.count("*").alias("texts"), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")
+            F.count("*").alias(TEXTS), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")
         ),
         "groups-by-hash",
     )
     marked = join_narrow(rows, groups, HASH, "left")
-    colliding = groups.where("texts > 1").select(HASH)
+    colliding = groups.where(F.col(TEXTS) > 1).select(HASH)
     if not colliding.isEmpty():
         by_text = stored(join_narrow(texts, colliding, HASH, "left_semi"), "colliding-texts")
         apart = rows.join(by_text, [HASH, TEXT], "inner")
-        marked = marked.where("texts is null or texts = 1").drop("texts").unionByName(apart, allowMissingColumns=True)
+        marked = marked.where(F.coalesce(TEXTS, F.lit(1)) == 1).drop(TEXTS).unionByName(apart, allowMissingColumns=True)
     own = F.col(id_col)
     single = F.col("group_size").isNull()
     return marked.select(

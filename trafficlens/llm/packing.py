@@ -26,6 +26,8 @@ MAX_TOKENS = 1024
 END_ID = 2
 #: Pieces that one task packs together; more of them leave fewer gaps.
 PIECES_TOGETHER = 20_000
+#: Working column with the group that a piece is packed in.
+GROUP = "_packing_group"
 #: Weights of tokens, documents and attention cost when sequences are compared.
 WEIGHTS = (1.0, 0.01, 0.01)
 
@@ -140,10 +142,10 @@ def pack_pieces(
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity, weight, by)
-        return rows.drop(columns="_group").assign(sequence_id=(key[0] << 40) + sequence, offset=offset)
+        return rows.drop(columns=GROUP).assign(sequence_id=(key[0] << 40) + sequence, offset=offset)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(pack, schema)
+    dealt = pieces.withColumn(GROUP, F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(groups)))
+    return dealt.groupBy(GROUP).applyInPandas(pack, schema)
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
