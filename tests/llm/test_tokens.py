@@ -125,3 +125,16 @@ def test_archives_and_index(spark):
     }
     one = spark.createDataFrame([(web_archive.url_key("http://b.example/x", "6"),), ("nowhere",)], "key string")
     assert [r["page"] for r in web_archive.read_captures(web_archive.find_captures(index, one)).collect()] == ["6"]
+
+
+def test_captures_that_share_a_key_are_all_found(spark):
+    # Made-up pages: repeated rows, and one URL without page ids that fills many blocks.
+    pages = [(1, "http://a.example/", "one")] * 3 + [(None, "http://b.example/", f"v{k}") for k in range(9)]
+    pages += [(2, "http://b.example/", "two"), (3, "http://c.example/", "three")] * 2
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    captures = web_archive.write_archives(table, web_archive.archive_folder(spark), least_bytes=100)
+    index = web_archive.build_index(captures, block_captures=2)
+    rows = web_archive.read_captures(web_archive.find_captures(index, captures)).collect()
+    assert Counter((r["page"], r["payload"]) for r in rows) == Counter((i and str(i), html) for i, _, html in pages)
+    one = spark.createDataFrame([(web_archive.url_key("http://b.example/", None),)], "key string")
+    assert web_archive.find_captures(index, one).count() == 9

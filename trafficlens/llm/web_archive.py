@@ -3,8 +3,8 @@
 Each page is one gzip member of a ``.warc.gz`` file.  Pages with the same payload
 share one response record; the others are revisits of it.  The index sorts captures
 by reversed-host URL key into compressed blocks.  A sparse directory holds the first
-key of each block, so a lookup is a binary search in the directory, another in one
-block, and a range read of the record.
+key of each block, so a lookup is a binary search in the directory, another in each
+block that can hold the key (mostly one), and a range read of the record.
 """
 
 from __future__ import annotations
@@ -154,7 +154,10 @@ def write_archives(
 
 
 def build_index(captures: DataFrame, block_captures: int = BLOCK_CAPTURES) -> DataFrame:
-    """Blocks ``(first, block)`` of sorted captures; ``first`` is the directory's key."""
+    """Blocks ``(number, first, block)`` of sorted captures; ``first`` is the directory's key.
+
+    Numbers rise with the keys.  Captures that share a key may fill several blocks.
+    """
     size = max(block_captures, -(-captures.count() // MOST_BLOCKS))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,19 +169,24 @@ def build_index(captures: DataFrame, block_captures: int = BLOCK_CAPTURES) -> Da
                 lines = "\n".join(f"{k}\t{f}\t{o}\t{n}" for k, f, o, n in block.itertuples(index=False))
                 yield pd.DataFrame({"first": [block["key"].iloc[0]], "block": [zlib.compress(lines.encode())]})
 
-    ordered = captures.repartitionByRange("key").sortWithinPartitions("key")
-    return stored(ordered.mapInPandas(pack, "first string, block binary"), "capture-index")
+    # File and offset part the captures of one key, so that no task has to take them all.
+    order = ["key", "file", "offset"]
+    blocks = captures.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pack, "first string, block binary")
+    return stored(blocks.select(F.monotonically_increasing_id().alias("number"), "first", "block"), "capture-index")
 
 
 def find_captures(index: DataFrame, keys: DataFrame) -> DataFrame:
-    """Captures of the given ``key`` values: directory first, then one block each."""
-    directory = sorted(r["first"] for r in index.select("first").collect())
-    shared = index.sparkSession.sparkContext.broadcast(directory)
+    """Captures of the given ``key`` values: directory first, then every block that can hold the key.
+
+    Those are the last block that begins with a smaller key and all that begin with the key itself.
+    """
+    directory = sorted(map(tuple, index.select("first", "number").collect()))
+    shared = index.sparkSession.sparkContext.broadcast(([f for f, _ in directory], [n for _, n in directory]))
 
-    @F.pandas_udf("string")
-    def block_of(keys: pd.Series) -> pd.Series:
-        firsts = shared.value
-        return pd.Series([firsts[max(0, bisect_right(firsts, k) - 1)] if firsts else None for k in keys], dtype=object)
+    @F.pandas_udf("array<long>")
+    def blocks_of(keys: pd.Series) -> pd.Series:
+        firsts, numbers = shared.value
+        return pd.Series([numbers[max(0, bisect_left(firsts, k) - 1) : bisect_right(firsts, k)] for k in keys], dtype=object)
 
     def search(wanted: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -192,8 +200,8 @@ def find_captures(index: DataFrame, keys: DataFrame) -> DataFrame:
         table = pd.DataFrame(found, columns=["key", "file", "offset", "length"])
         return table.astype({"offset": "int64", "length": "int64"})
 
-    wanted = keys.select("key").distinct().withColumn("first", block_of("key"))
-    return wanted.groupBy("first").cogroup(index.groupBy("first")).applyInPandas(search, CAPTURE)
+    wanted = keys.select("key").distinct().select("key", F.explode(blocks_of("key")).alias("number"))
+    return wanted.groupBy("number").cogroup(index.groupBy("number")).applyInPandas(search, CAPTURE)
 
 
 def read_captures(captures: DataFrame) -> DataFrame:
