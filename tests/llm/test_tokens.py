@@ -138,3 +138,15 @@ def test_captures_that_share_a_key_are_all_found(spark):
     assert Counter((r["page"], r["payload"]) for r in rows) == Counter((i and str(i), html) for i, _, html in pages)
     one = spark.createDataFrame([(web_archive.url_key("http://b.example/", None),)], "key string")
     assert web_archive.find_captures(index, one).count() == 9
+
+
+def test_control_characters_do_not_hide_a_capture(spark):
+    # Made-up pages: line breaks and tabs in a malformed URL and in page ids.
+    pages = [
+        ("1", "http://[x\ny", "a"), ("2", "http://[x\ty\r", "b"),
+        ("3\n4", "http://a.example/", "c"), ("3", "http://a.example/\x01", "d"),
+    ]
+    table = spark.createDataFrame(pages, "page_id string, url string, html string")
+    captures = web_archive.write_archives(table, web_archive.archive_folder(spark))
+    found = web_archive.find_captures(web_archive.build_index(captures), captures)
+    assert {(r["page"], r["payload"]) for r in web_archive.read_captures(found).collect()} == {(i, html) for i, _, html in pages}

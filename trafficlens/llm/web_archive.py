@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import itertools
+import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -34,10 +35,14 @@ MOST_BLOCKS = 50_000
 
 CAPTURE = "key string, file string, offset long, length long"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
 def url_key(url: str | None, page: str | None) -> str:
-    """Sort key of a capture: reversed host, then path and query, then the page's id."""
+    """Sort key of a capture: reversed host, then path and query, then the page's id.
+
+    Control characters are percent-encoded, as tabs and line breaks part the fields and lines of a block.
+    """
     try:
         parts = urlsplit(url or "")
         host = ",".join(reversed((parts.hostname or "").split(".")))
@@ -46,7 +51,7 @@ def url_key(url: str | None, page: str | None) -> str:
         where = f"{host}{port}){parts.path or '/'}{query}"
     except ValueError:  # not a URL
         where = f"){url}"
-    return f"{where}\t{page or ''}"
+    return "\t".join(CONTROL.sub(lambda m: quote(m[0]), part) for part in (where, page or ""))
 
 
 def _digest(payload: bytes) -> str:
