@@ -9,13 +9,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm import exact_dedup, packing, personal_data, quality_rules, simhash
 from trafficlens.llm.queries import trusted_weights
 from trafficlens.llm.storage import join_narrow, stored
 
+#: Working column with a unique key for each row.
+ROW = "_row_key"
+
+
+def with_row_key(docs: DataFrame, *order: Column | str) -> DataFrame:
+    """Stored ``docs`` with unique keys that sort by ``order``, as ids can be missing or repeated."""
+    key = F.struct(*order, F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn(ROW, key), "keyed-documents")
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -25,15 +34,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return exact_dedup.mark_exact_duplicates(docs, keep="largest").where("kept").select(*docs.columns)
+    """Keep one document of each text: the one with the largest id, and a single row if several share it or lack one."""
+    keyed = with_row_key(docs, "doc_id")
+    return exact_dedup.mark_exact_duplicates(keyed, id_col=ROW, keep="largest").where("kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    dropped = stored(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return join_narrow(docs, dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id, if any has one."""
+    keyed = with_row_key(docs, F.col("doc_id").isNull().alias("missing"), "doc_id")
+    groups = simhash.near_duplicates(keyed, id_col=ROW)
+    dropped = stored(groups.where(F.col(ROW) != F.col("component_id")).select(ROW), "near-copies")
+    return join_narrow(keyed, dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trafficlens.llm import exact_dedup, simhash, substring_dedup
 from trafficlens.llm.components import connected_components
 
@@ -109,3 +110,17 @@ def test_repeated_rows_repeat_their_passages(spark):
         assert Counter(tuple(r) for r in found) == Counter(
             [(None, 4, 4, "")] * 2 + [(None, 4, 0, "e f g h")] + [(1, 4, 4, "")] * 2
         )
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    # Made up: a batch loaded twice, rows without ids, and one id on different texts.
+    long = " ".join(f"w{k}" for k in range(400))
+    rows = [(1, "a b c"), (2, "a b c"), (3, "d e f"), (None, "g h i"), (None, None), (None, "")] * 2
+    rows += [(None, "d e f"), (3, long), (None, long.upper()), (4, long + " "), (1, "j k l"), (None, "M n o"), (None, "m N o")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    exact = corpus_pipeline.drop_copies(spark, docs, "")
+    found = Counter((r["doc_id"], r["text"] or "") for r in exact.collect())
+    once = [(2, "a b c"), (3, "d e f"), (None, "g h i"), (None, "")]
+    assert found == Counter([*once, *rows[13:]])
+    near = Counter((r["doc_id"], (r["text"] or "").lower()) for r in corpus_pipeline.drop_near_copies(spark, exact, "").collect())
+    assert near == Counter([*once, (3, long), (1, "j k l"), (None, "m n o")])
