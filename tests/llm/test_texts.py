@@ -22,6 +22,18 @@ DISGUISED = [
     ("call plus one five five five zero one zero nine nine now", "plus one five five five zero one zero nine nine", "phone"),
     ("host 10 dot 0 dot 0 dot 7 is up", "10 dot 0 dot 0 dot 7", "ip"),
     ("card 4111​1111​1111​1111.", "4111​1111​1111​1111", "card"),
+    # Only a part is disguised.
+    ("call +1 555 five 10 9987 today", "+1 555 five 10 9987", "phone"),
+    ("call +1 (five five) 5 010 99 eight seven, please", "+1 (five five) 5 010 99 eight seven", "phone"),
+    ("call plus one 555 010 9987 today", "plus one 555 010 9987", "phone"),
+    ("card 4111 one 111 1111 111 one.", "4111 one 111 1111 111 one", "card"),
+    ("host 10 dot one six dot 0 [dot] seven is up", "10 dot one six dot 0 [dot] seven", "ip"),
+    ("host one [dot] two [dot] three [dot] four is up", "one [dot] two [dot] three [dot] four", "ip"),
+    ("write to jane at mail [dot] example now", "jane at mail [dot] example", "email"),
+    ("write to jane at mail.example dot com now", "jane at mail.example dot com", "email"),
+    ("write to jane at mail dot example.com now", "jane at mail dot example.com", "email"),
+    ("write to jane at mail(.)example now", "jane at mail(.)example", "email"),
+    ("write to jane at mail．example now", "jane at mail．example", "email"),
 ]
 
 
@@ -36,6 +48,14 @@ def test_ordinary_text_is_left_alone(text):
     assert find_personal_data(text) == ([], [])
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["call +1 555 010 9987. One of us is in", "ask one two@mail.example", "jane@mail.one two", "we met at mail.example", "at 5 one or two"],
+)
+def test_numbers_in_prose_add_nothing(text):
+    assert find_personal_data(text)[1] == []
+
+
 def test_plain_identifiers_equal_their_patterns():
     rng = random.Random(3)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

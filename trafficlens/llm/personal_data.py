@@ -80,8 +80,8 @@ LOOKALIKES = str.maketrans(
     "авеіјкмнорсԁѕтухһАВЕІЈКМНОРСЅТУХ" + "αεικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
     "abeijkmhopcdstyxhABEIJKMHOPCSTYX" + "aeikvoptuxABEZHIKMNOPTYX",
 )
-# Full-width and mathematical forms, other scripts' digits, and the letters above.
-DISGUISED_CHAR = re.compile("[！-～\U0001d400-\U0001d7ff٠-٩۰-۹०-९" + "".join(map(chr, LOOKALIKES)) + "]")
+# Full-width forms but the dot, mathematical ones, other scripts' digits, and the letters above.
+DISGUISED_CHAR = re.compile("[！-－／-～\U0001d400-\U0001d7ff٠-٩۰-۹०-९" + "".join(map(chr, LOOKALIKES)) + "]")
 INVISIBLE = re.compile("[­​-‏⁠﻿]+")
 
 NUMBERS = dict(zip(("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"), "0123456789"))
@@ -89,10 +89,19 @@ _NUMBER = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
 # Three or more digits spelled out in a row, with "dot" between them and "plus" in front where they belong.
 SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:plus[ -]+)?{_NUMBER}(?:[ ,-]+(?:dot[ -]+)?{_NUMBER}){{2,}}(?![^\W_])")
 SPELLED_PART = re.compile(rf"(?i)plus|dot|{_NUMBER}")
+# What is left of them once dots are plain: two in a row are one number next to written digits, else each stands alone.
+# One that follows a full stop or a dash and a space begins a new phrase.
+SPELLED_FEW = re.compile(
+    rf"(?i)(?<![^\W_])(?<![.-] )(?:(?:plus[ -]+)?{_NUMBER}(?:[ ,-]+{_NUMBER})?(?=[ .()-]{{1,2}}[0-9])"
+    rf"|(?<=[0-9][ .-]){_NUMBER}[ ,-]+{_NUMBER}(?![^\W_]|@)|{_NUMBER}(?![^\W_]))"
+)
 
-BRACKETED = re.compile(r"(?i) ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?")
-# "name at host dot tld": both words are needed, as either alone is ordinary prose.
-SPOKEN = re.compile(r"(?i)(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)+)|(?<=[a-z0-9]) dot (?=[a-z0-9])")
+# "name at host dot tld": a disguised dot is needed in the host, as "at" alone is ordinary prose.
+SPOKEN_AT = re.compile(
+    r"(?i)(?<=[a-z0-9]) at (?=[a-z0-9-]++(?:\.[a-z0-9-]++)*+(?: dot |．| ?[\[({<] ?(?:dot|[.．]) ?[\])}>] ?)[a-z0-9])"
+)
+BRACKETED = re.compile(r"(?i) ?[\[({<] ?(at|dot|@|[.．]) ?[\])}>] ?|．")
+SPOKEN_DOT = re.compile(r"(?i)(?<=[a-z0-9]) dot (?=[a-z0-9])")
 
 
 def _plain_char(match: re.Match) -> str:
@@ -111,13 +120,15 @@ def _sign(match: re.Match) -> str:
     return "@" if "at" in match[0].lower() or "@" in match[0] else "."
 
 
-#: Applied in this order: characters, digits, then at and dot.
+#: Applied in this order: characters, rows of digits, at and dot, then single digits.
 TRANSDUCERS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
     (INVISIBLE, lambda m: ""),
     (DISGUISED_CHAR, _plain_char),
     (SPELLED, _spelled),
+    (SPOKEN_AT, _sign),
     (BRACKETED, _sign),
-    (SPOKEN, _sign),
+    (SPOKEN_DOT, _sign),
+    (SPELLED_FEW, _spelled),
 )
 
 
