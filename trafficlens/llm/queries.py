@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from trafficlens.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
+    language_model,
     packing,
     personal_data,
     quality_model,
     quality_rules,
     simhash,
+    subvector_clusters,
     substring_dedup,
     token_store,
     web_archive,
@@ -130,3 +133,26 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_model.fit_quality_model(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a language model that never saw a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.language_scores(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, at every step of every order."""
+    masks = filter_audit.failure_masks(_table(spark, tables_dir, "documents"), F.col("source"))
+    counts = filter_audit.count_by_mask(masks, _table(spark, tables_dir, "labels"))
+    return filter_audit.filter_interactions(counts)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, distance and digest of the centroid of every embedding."""
+    found = subvector_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
