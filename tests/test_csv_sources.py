@@ -160,3 +160,29 @@ def test_line_numbers_do_not_depend_on_the_splits_at_run_time(spark, scratch):
     finally:
         spark.conf.set(key, before)
     assert got == {i + 2: f"/{i}" for i in range(3000)}
+
+
+def test_mixed_folder_is_read_without_storing_lines(spark, scratch, monkeypatch):
+    # Made-up files: a web log, a request log with a repeated header line and lines of white space, and neither.
+    request_header = ",".join(S.REQUEST_LOG_FIELDS)
+    files = {
+        **FILES,
+        5: f"{request_header}\r\n2026-01-01T00:00:01,GET,/a\r\n{request_header}\r\n  \n\t\r\n\r\n\n'x,\"POST\",/b\\,200,\"7\"\r\n",
+        6: " \n" + request_header + "\n1,2,3,4,5\n",
+        7: "something else\nx\n",
+    }
+    write_files(scratch + "/log", files)
+    monkeypatch.setattr(csv_logs, "stored_compressed", None)
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "256")
+    try:
+        found = csv_logs.scan_mixed_folder(spark, scratch + "/log")
+        web = [tuple(r) for r in found.web_log.select("file_id", *S.WEB_LOG_FIELDS).collect()]
+        requests = [tuple(r) for r in found.request_log.select("file_id", *S.REQUEST_LOG_FIELDS).collect()]
+        skipped = {(r["file_id"], r["lines"]) for r in found.skipped.collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert as_bag(web) == as_bag([(r[0], *r[2:]) for r in expected_rows(FILES)])
+    assert as_bag(requests) == as_bag([(r[0], *r[2:]) for r in expected_rows({5: files[5]})])
+    assert skipped == {(6, 3), (7, 2)}

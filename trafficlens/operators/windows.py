@@ -126,20 +126,18 @@ def _frame_means(halo: dict):
     return run
 
 
-def latency_moving_average(typed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Mean latency over each request and the two before it, across all paths.
+def ordered_log(typed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The log's time, path and latency, stored in range partitions by those three.
 
-    Rows are ordered by timestamp, path and latency, ascending with NULLs
-    first; the first two frames are shorter and NULL latencies are skipped.
-    Rows equal in all three order columns are interchangeable.  The number of
-    range partitions is the session's shuffle partitions (which adaptive
-    execution may coalesce) unless ``partitions`` is given.
+    ``_part`` and ``_pos`` give each row's partition and its order.  The number of partitions
+    is the session's shuffle partitions (which adaptive execution may coalesce)
+    unless ``partitions`` is given.
     """
     micros = epoch_micros(F.col(S.TIMESTAMP)).alias("_us")
     keyed = typed.select(micros, S.PATH, S.LATENCY, F.monotonically_increasing_id().alias("_tie"))
     order = [F.asc_nulls_first("_us"), F.asc_nulls_first(S.PATH), F.asc_nulls_first(S.LATENCY), F.asc("_tie")]
     spread = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
-    ranged = reliable_checkpoint(
+    return reliable_checkpoint(
         spread
         .sortWithinPartitions(*order)
         .select(
@@ -150,6 +148,20 @@ def latency_moving_average(typed: DataFrame, partitions: int | None = None) -> D
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
+
+
+def latency_moving_average(typed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Mean latency over each request and the two before it, across all paths.
+
+    Rows are ordered by timestamp, path and latency, ascending with NULLs
+    first; the first two frames are shorter and NULL latencies are skipped.
+    Rows equal in all three order columns are interchangeable.
+    """
+    return _moving_means(ordered_log(typed, partitions))
+
+
+def _moving_means(ranged: DataFrame) -> DataFrame:
+    """:func:`latency_moving_average` of a log laid out by :func:`ordered_log`."""
     ends = ranged.groupBy("_part").agg(F.max("_pos").alias("_last"))
     tails = (
         ranged.join(F.broadcast(ends), "_part")
@@ -163,8 +175,13 @@ def latency_moving_average(typed: DataFrame, partitions: int | None = None) -> D
 
 
 def windows_report(typed: DataFrame) -> DataFrame:
-    """Both windows as one long table with a ``section`` column."""
-    ranks = latency_rank(typed).select(
+    """Both windows as one long table with a ``section`` column.
+
+    The log is read twice, to find its range bounds and to lay it out by them.  Both
+    windows then work on that narrow copy.
+    """
+    ranged = ordered_log(typed)
+    ranks = latency_rank(ranged).select(
         F.lit("path_response_time_rank").alias("section"),
         F.lit(None).cast("timestamp_ntz").alias(S.TIMESTAMP),
         S.PATH,
@@ -172,7 +189,7 @@ def windows_report(typed: DataFrame) -> DataFrame:
         "rank",
         F.lit(None).cast("double").alias("moving_avg_response_time_ms"),
     )
-    moving = latency_moving_average(typed).select(
+    moving = _moving_means(ranged).select(
         F.lit("moving_average_response_time").alias("section"),
         S.TIMESTAMP,
         S.PATH,

@@ -57,10 +57,10 @@ def report_folder_by_route(spark: SparkSession, folder: str, route: str = "web-l
     """The report served under ``route`` over the matching CSV files of a log folder.
 
     Raw lines have no request id, which the models need to split the log, so one is
-    derived from each line's file and number.
+    derived from each line's fields.  Copies of a line share it and fall on the same side.
     """
     log, report = _route(route)
     lines = getattr(scan_mixed_folder(spark, folder), log)
     fields = S.WEB_LOG_FIELDS if log == "web_log" else S.REQUEST_LOG_FIELDS
-    line_id = F.xxhash64("source_file", "line_no").alias(S.REQUEST_ID)
+    line_id = F.xxhash64(*fields).alias(S.REQUEST_ID)
     return report(typed_log(lines.select(line_id, *fields)))

@@ -54,6 +54,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_compressed(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder as compressed Parquet and read it back.
+
+    For wide tables of which later steps read a few columns, or which are large.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_for_reuse(df: DataFrame) -> DataFrame:
     """Spread a table that iterative jobs will read many times over every core.
 

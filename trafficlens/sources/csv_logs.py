@@ -1,6 +1,6 @@
 """CSV log readers.
 
-Two readers, for two kinds of folders:
+Three readers, for three needs:
 
 * :func:`scan_log_csv` reads log files as they land from a server: one CSV
   file each, header first, some with CRLF endings or a byte-order mark.  It
@@ -11,12 +11,13 @@ Two readers, for two kinds of folders:
   turns positions into line numbers.  Fields are then parsed with
   ``from_csv``.  Files are still split across tasks, so one huge file is not
   one task.
-  :func:`scan_mixed_folder` does the same for a folder that mixes both kinds of log.
+* :func:`scan_mixed_folder` reads a folder that mixes both kinds of log, without line
+  numbers and therefore without storing a line.
 * :func:`read_log_folder` reads a folder written by
   :func:`trafficlens.sources.request_log_sink.append_log`, with Spark's CSV
   reader and the same quoting rules the writer used.
 
-Both bind columns by the header: every file's first line must name the
+The first and the last bind columns by the header: every file's first line must name the
 expected columns (ignoring a byte-order mark, a trailing carriage return and
 letter case) or the job fails with a message naming the file.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
-from trafficlens.session import join_small, reliable_checkpoint
+from trafficlens.session import join_small, reliable_checkpoint, stored_compressed
 
 # Quoting shared by the log writer and readers: RFC 4180 style, a doubled
 # quote inside a quoted field, no trimming of white space.
@@ -42,6 +43,18 @@ CSV_OPTIONS = {
 # A field without quotes and text is NULL, a quoted one without text is empty.  The
 # marker stands for NULL inside the reader only; it is a code point that text never holds.
 READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\uffff", "emptyValue": ""}
+# Whole lines in one column: the CSV source leaves out each file's first line, which the text source cannot.
+LINE_OPTIONS = {
+    "header": "true",
+    "lineSep": "\n",
+    "sep": "\uffff",
+    "quote": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Characters that Spark's CSV source takes for white space.
+BLANKS = "".join(map(chr, range(33)))
 
 
 def _ddl(fields) -> str:
@@ -54,11 +67,11 @@ def header_key(line):
     return F.lower(F.regexp_replace(no_bom, "\r\\z", ""))
 
 
-def _stored_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def _placed_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Every line with its file, file split and position, and the folder layout's partition columns.
 
-    Stored once: how Spark splits the files depends on the cores it has at that moment,
-    and the positions that are counted must be those of the lines returned.
+    How Spark splits the files depends on the cores it has at that moment, so positions
+    only compare within one run of this scan.
     """
     source = spark.read.option("lineSep", "\n").text(path)
     partition_cols = [c for c in source.columns if c != "value"]
@@ -69,7 +82,7 @@ def _stored_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("_line"),
     )
-    return reliable_checkpoint(lines), partition_cols
+    return lines, partition_cols
 
 
 def _file_splits(lines: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -90,21 +103,12 @@ def _file_splits(lines: DataFrame, partition_cols: list[str]) -> DataFrame:
     )
 
 
-def _parsed_lines(lines: DataFrame, splits: DataFrame, partition_cols: list[str], fields) -> DataFrame:
-    """The data lines of the files in ``splits``, numbered and cut into fields."""
-    splits = reliable_checkpoint(splits.select("source_file", "_start", "_first", "_before"))
-    n_splits = splits.count()
-    numbered = join_small(lines, splits, ["source_file", "_start"], "inner", n_splits * 256).select(
-        *partition_cols,
-        "source_file",
-        (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int").alias("line_no"),
-        F.regexp_replace("_line", "\r\\z", "").alias("_text"),
-    )
-    data = numbered.where((F.col("line_no") > 1) & (F.col("_text") != ""))
+def _parsed(lines: DataFrame, kept: list[str], fields) -> DataFrame:
+    """``kept`` columns and the fields of each ``_line``; empty lines are left out."""
+    text = F.regexp_replace("_line", "\r\\z", "")
     parsed = F.from_csv(F.col("_text"), _ddl(fields), {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return data.select(*partition_cols, "source_file", "line_no", parsed.alias("_r")).select(
-        *partition_cols, "source_file", "line_no", *[F.col("_r")[f].alias(f) for f in fields]
-    )
+    data = lines.select(*kept, text.alias("_text")).where(F.col("_text") != "")
+    return data.select(*kept, parsed.alias("_r")).select(*kept, *[F.col("_r")[f].alias(f) for f in fields])
 
 
 def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
@@ -119,14 +123,19 @@ def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
     extra fields are dropped.  No trimming or case change.
     """
     fields = tuple(fields)
-    lines, partition_cols = _stored_lines(spark, path)
+    lines, partition_cols = _placed_lines(spark, path)
+    lines = stored_compressed(lines, "log-lines")  # the positions counted must be those of the lines returned
     bad = F.concat(
         F.lit("not a log file with header '"), F.lit(",".join(fields)), F.lit("': "),
         F.col("source_file"), F.lit(" starts with '"), F.col("_hdr"), F.lit("'"),
     )
     splits = _file_splits(lines, partition_cols)
     checked = F.when(header_key(F.col("_hdr")) == ",".join(fields), F.col("_before")).otherwise(F.raise_error(bad))
-    return _parsed_lines(lines, splits.withColumn("_before", checked), partition_cols, fields)
+    splits = reliable_checkpoint(splits.select("source_file", "_start", "_first", checked.alias("_before")))
+    numbered = join_small(lines, splits, ["source_file", "_start"], "inner", splits.count() * 256)
+    line_no = (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int")
+    data = numbered.withColumn("line_no", line_no).where("line_no > 1")
+    return _parsed(data, [*partition_cols, "source_file", "line_no"], fields)
 
 
 @dataclass(frozen=True)
@@ -144,19 +153,33 @@ class MixedLogs:
 def scan_mixed_folder(spark: SparkSession, path: str) -> MixedLogs:
     """Read a folder that mixes web logs, request logs and other files.
 
-    Each file's first line decides what it is; the lines are read once and parsed as
-    by :func:`scan_log_csv`.
+    Each file's first line decides what it is; lines are parsed as by :func:`scan_log_csv`.
+    One scan finds the first lines, and each log is another scan.  No line is stored.
     """
-    lines, partition_cols = _stored_lines(spark, path)
-    splits = reliable_checkpoint(_file_splits(lines, partition_cols))
-    header = header_key(F.col("_hdr"))
-    logs = [
-        _parsed_lines(lines, splits.where(header == ",".join(fields)), partition_cols, fields)
-        for fields in (S.WEB_LOG_FIELDS, S.REQUEST_LOG_FIELDS)
-    ]
-    known = header.isin(",".join(S.WEB_LOG_FIELDS), ",".join(S.REQUEST_LOG_FIELDS))
-    skipped = splits.where(~known).groupBy(*partition_cols, "source_file").agg(F.sum("_cnt").alias("lines"))
-    return MixedLogs(*logs, skipped)
+    lines, partition_cols = _placed_lines(spark, path)
+    first_line = F.min_by("_line", F.when(F.col("_start") == 0, F.col("_pos")))
+    # Spark's CSV source skips lines of white space, which are data here.
+    blank = F.btrim("_line", F.lit(BLANKS)).eqNullSafe("") & ~F.col("_line").isin("", "\r")
+    files = reliable_checkpoint(
+        lines.groupBy(*partition_cols, "source_file").agg(
+            header_key(first_line).alias("_header"), F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("_blank")
+        )
+    )
+    size = files.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_blank"), F.lit(0)).alias("blank")).first()
+    data = (
+        spark.read.schema("_line string").options(**LINE_OPTIONS).csv(path)
+        .select("_line", F.col("_metadata.file_path").alias("source_file"))
+    )
+    if size["blank"]:
+        data = data.unionByName(lines.where(blank).select("_line", "source_file"))
+
+    def log(fields) -> DataFrame:
+        own = files.where(F.col("_header") == ",".join(fields)).select(*partition_cols, "source_file")
+        return _parsed(join_small(data, own, "source_file", "inner", size["n"] * 256), [*partition_cols, "source_file"], fields)
+
+    known = F.col("_header").isin(",".join(S.WEB_LOG_FIELDS), ",".join(S.REQUEST_LOG_FIELDS))
+    skipped = files.where(~known).select(*partition_cols, "source_file", "lines")
+    return MixedLogs(log(S.WEB_LOG_FIELDS), log(S.REQUEST_LOG_FIELDS), skipped)
 
 
 def scan_web_log_csv(spark: SparkSession, path: str) -> DataFrame:
