@@ -1,4 +1,4 @@
-"""Operational views of a log: error bursts, release impact, latency percentiles, load.
+"""Operational views of a log: error bursts, release impact, latency percentiles, unusual hours, load.
 
 All of them aggregate rows before anything is ordered or compared, so a path
 or a minute with a large share of the log costs a few partial rows per task.
@@ -6,7 +6,9 @@ or a minute with a large share of the log costs a few partial rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
@@ -14,6 +16,7 @@ from trafficlens.functions.clock import epoch_micros, from_epoch_micros, slot_st
 from trafficlens.functions.columns import ERROR_STATUS, is_error
 from trafficlens.operators.ordering import running_totals
 from trafficlens.operators.summaries import mean_of
+from trafficlens.session import reliable_checkpoint
 
 MINUTE = 60 * 1_000_000
 HOUR = 60 * MINUTE
@@ -110,6 +113,50 @@ def latency_percentiles(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _median(values) -> Column:
+    """Median of an array of numbers; the mean of the middle two for an even count."""
+    in_order, n = F.sort_array(values), F.size(values)
+    middle = [F.get(in_order, F.floor(k / 2).cast("int")) for k in (n - 1, n)]
+    return (middle[0] + middle[1]) / 2
+
+
+def seasonal_anomalies(typed: DataFrame, threshold: float = 5) -> DataFrame:
+    """Clock hours in which a path had far more or far fewer requests than usual at that time of day.
+
+    ``usual_requests`` is the median over all days of the log for that hour of the day, and ``spread`` the
+    median distance from it, at least 1.  An hour is reported if it is further away than ``threshold``
+    spreads.  Days without requests to the path count as 0, so a silent hour is reported too.
+    Rows without a timestamp are left out.  Each path and hour of the day is one row with a
+    number for each day.
+    """
+    day, hour = F.col(S.TIMESTAMP).cast("date").alias("_day"), F.hour(S.TIMESTAMP).alias("_hour")
+    counts = reliable_checkpoint(
+        typed.where(F.col(S.TIMESTAMP).isNotNull()).groupBy(S.PATH, day, hour).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    days = sorted(r["_day"] for r in counts.select("_day").distinct().collect())
+    if not days:
+        days = [datetime.date(1970, 1, 1)]  # an empty log has no hours either
+    found = F.map_from_entries(F.collect_list(F.struct("_day", "_n")))
+    usual = (
+        counts.groupBy(S.PATH, "_hour")
+        .agg(found.alias("_by_day"))
+        .withColumn("_daily", F.transform(F.array(*map(F.lit, days)), lambda d: F.struct(
+            d.alias("day"), F.coalesce(F.try_element_at("_by_day", d), F.lit(0)).cast("bigint").alias("requests")
+        )))
+        .withColumn("usual_requests", _median(F.col("_daily.requests")))
+    )
+    distance = F.transform("_daily.requests", lambda n: F.abs(n - F.col("usual_requests")))
+    spread = usual.withColumn("spread", F.greatest(_median(distance), F.lit(1.0)))
+    far = F.filter("_daily", lambda d: F.abs(d["requests"] - F.col("usual_requests")) > threshold * F.col("spread"))
+    return spread.select(S.PATH, "_hour", F.explode(far).alias("_d"), "usual_requests", "spread").select(
+        S.PATH,
+        (F.col("_d.day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("_hour"))).alias("hour_start"),
+        "_d.requests",
+        "usual_requests",
+        "spread",
+    )
+
+
 def peak_concurrency(requests: DataFrame) -> DataFrame:
     """Per clock hour, the most requests in flight at one moment, and its first moment.
 

@@ -21,12 +21,13 @@ from trafficlens.operators import features as FE
 from trafficlens.operators import metrics as M
 from trafficlens.operators import models
 from trafficlens.operators import monitoring as MO
+from trafficlens.operators import outages
 from trafficlens.operators import sql as Q
 from trafficlens.operators import summaries as SU
-from trafficlens.operators import visits
+from trafficlens.operators import templates, visitors, visits
 from trafficlens.operators import windows as W
 from trafficlens.plans import reports as R
-from trafficlens.session import work_dir
+from trafficlens.session import stored_compressed, work_dir
 from trafficlens.sources import parquet_store as P
 from trafficlens.sources.csv_logs import read_log_folder
 from trafficlens.sources import request_log_sink as sink
@@ -197,6 +198,32 @@ def visitor_sessions(spark, tables_dir):
     return visits.visitor_sessions(typed_web_log(spark, tables_dir), 30)
 
 
+def unique_visitors(spark, tables_dir):
+    """The daily summaries are stored; all spans come from them."""
+    daily = stored_compressed(visitors.daily_visitor_sketches(typed_web_log(spark, tables_dir)), "daily-visitors")
+    return visitors.unique_visitors(daily)
+
+
+def visitor_retention(spark, tables_dir):
+    return visitors.visitor_retention(typed_web_log(spark, tables_dir))
+
+
+def funnel_conversion(spark, tables_dir):
+    return visitors.funnel_conversion(typed_web_log(spark, tables_dir))
+
+
+def path_outages(spark, tables_dir):
+    return outages.path_outages(typed_web_log(spark, tables_dir))
+
+
+def seasonal_anomalies(spark, tables_dir):
+    return MO.seasonal_anomalies(typed_web_log(spark, tables_dir))
+
+
+def path_templates(spark, tables_dir):
+    return templates.traffic_by_template(typed_web_log(spark, tables_dir))
+
+
 # --- features ----------------------------------------------------------------------
 
 def train_test_split(spark, tables_dir):
