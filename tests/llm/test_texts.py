@@ -71,6 +71,28 @@ def test_long_digit_runs_take_linear_time():
     assert personal_data.identifiers("1" * 200_000 + "@" * 1000 + "." * 1000) == []
 
 
+def test_many_identifiers_and_a_disguise_take_linear_time():
+    plain, added = find_personal_data("\u200b" + " ".join(f"u{i}@mail.example" for i in range(100_000)))
+    assert len(plain) == 100_000 and added == []
+
+
+def test_cards_and_phones_equal_their_patterns():
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    rng = random.Random(9)
+    card, phone, found = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), Counter()
+    for _ in range(3000):
+        text = "".join(rng.choices(["4", "1", "0", "7", " ", "-", "+", "(", ")", ".", "x", "123", "4111 1111 1111 111"], k=14))
+        digits = {m.span(): re.sub("[^0-9]", "", m[0]) for p in (card, phone) for m in p.finditer(text)}
+        want = [("card", *m.span()) for m in card.finditer(text) if 16 <= len(digits[m.span()]) <= 19 and luhn(digits[m.span()])]
+        want += [("phone", *m.span()) for m in phone.finditer(text) if 8 <= len(digits[m.span()]) <= 15]
+        assert [s for s in personal_data.identifiers(text) if s.kind in ("card", "phone")] == want
+        found.update(kind for kind, *_ in want)
+    assert min(found["card"], found["phone"]) > 50
+
+
 def test_masking(spark):
     assert mask("a b c", [Span("ip", 0, 3), Span("card", 2, 5)]) == "<ip>"
     docs = spark.createDataFrame([("at a@b.example ok",), (None,), ("",)], "text string")
@@ -107,6 +129,23 @@ def _corpus():
     return rows
 
 
+def test_log_ratio_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "BUCKETS", 50)
+    rows = [(i, t) for i, t, _ in _corpus()[:40]] + [(100, ""), (101, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("_words", F.lit("own"))
+    judged = quality_rules.with_quality(docs, quality_rules.target_weights(docs, docs.where("doc_id < 10").select("doc_id")))
+    grams = {r["doc_id"]: r["g"] for r in docs.select("doc_id", quality_rules.gram_buckets(F.coalesce("text", F.lit(""))).alias("g")).collect()}
+    corpus = Counter(g for own in grams.values() for g in own)
+    target = Counter(g for i, own in grams.items() if i < 10 for g in own)
+    for row in judged.collect():
+        own = grams[row["doc_id"]]
+        ratios = [
+            np.log((target[g] + 1) / (target.total() + 50)) - np.log((corpus[g] + 1) / (corpus.total() + 50)) for g in own
+        ]
+        assert row["target_ratio"] == pytest.approx(np.mean(ratios) if own else 0, abs=1e-4)
+        assert row["_words"] == "own"
+
+
 def test_quality_rules_tell_noise_from_prose(spark):
     rows = _corpus()
     docs = spark.createDataFrame([*rows, (None, None, 0)], "doc_id int, text string, quality int")

@@ -186,11 +186,14 @@ def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
     """
     plain = identifiers(text or "")
     known = {kind: [s for s in plain if s.kind == kind] for kind in KINDS}
-    added = [
-        s
-        for s in disguised_identifiers(text or "")
-        if not any(k.start <= s.start and s.end <= k.end for k in known[s.kind])
-    ]
+    starts = {kind: [s.start for s in spans] for kind, spans in known.items()}
+
+    def covered(span: Span) -> bool:
+        # Plain spans of a kind do not overlap, so only the last one that starts in time can reach far enough.
+        k = bisect_right(starts[span.kind], span.start) - 1
+        return k >= 0 and span.end <= known[span.kind][k].end
+
+    added = [s for s in disguised_identifiers(text or "") if not covered(s)]
     return plain, added
 
 
