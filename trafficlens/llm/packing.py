@@ -126,9 +126,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``.
 
-    Pieces are dealt at random into groups of about ``PIECES_TOGETHER`` that are
-    packed on their own, so a group never outgrows a task and wastes at most a few
-    partly filled sequences.  ``by`` is ``"norm"`` or ``"dot"``.  An empty
+    Pieces are dealt out in turn to groups of about ``PIECES_TOGETHER`` that are
+    packed on their own, so a group never outgrows a task, however many pieces are equal, and
+    wastes at most a few partly filled sequences.  ``by`` is ``"norm"`` or ``"dot"``.  An empty
     table gives an empty result; a piece over any capacity is an error.
     """
     if by not in ("norm", "dot"):
@@ -144,7 +144,7 @@ def pack_pieces(
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity, weight, by)
         return rows.drop(columns=GROUP).assign(sequence_id=(key[0] << 40) + sequence, offset=offset)
 
-    dealt = pieces.withColumn(GROUP, F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(groups)))
+    dealt = pieces.withColumn(GROUP, F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
     return dealt.groupBy(GROUP).applyInPandas(pack, schema)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.llm.storage import join_narrow, stored
 from trafficlens.llm.tokens import shared_encoder, smaller
 
 END_ID = 0
@@ -45,7 +46,8 @@ def write_tokens(
 
     Rows hold ``(id, shard, start, ids)``, ``start`` counting the ids before the
     document in its shard.  A NULL text counts as empty, so it is stored as the end
-    token alone.  NULL ids come first.  Rows that repeat an id lie next to each other.
+    token alone.  NULL ids come first.  Rows that repeat an id, or lack one, lie next to each
+    other and fill as many shards as they need.
     """
     schema = T.StructType(
         [
@@ -69,7 +71,9 @@ def write_tokens(
 
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = max(1, -(-size // shard_bytes))
-    ordered = docs.select(id_col, text_col).repartitionByRange(shards, id_col).sortWithinPartitions(id_col)
+    order = [id_col, "_row"]
+    rows = docs.select(id_col, text_col, F.monotonically_increasing_id().alias("_row"))
+    ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(encode, schema).write.options(**ORC_OPTIONS, **{"orc.bloom.filter.columns": id_col}).orc(path)
 
 
@@ -79,8 +83,7 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataF
     totals = rows.groupBy("shard").agg(F.max(F.col("start") + F.size("ids")).alias("tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    # One row a shard, and a shard is at least SHARD_BYTES of text: small enough to broadcast for any corpus.
-    placed = rows.join(F.broadcast(bases), "shard")
+    placed = join_narrow(rows, stored(bases, "shard-totals"), "shard", "inner")
     return placed.select(id_col, (F.col("base") + F.col("start")).alias("start"), "ids")
 
 
