@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.llm import bpe, packing, token_store, web_archive
-from trafficlens.llm.tokens import ByteEncoder, TextEncoder, shared_encoder
+from trafficlens.llm.tokens import WORD, ByteEncoder, TextEncoder, shared_encoder
 
 TOKENIZERS = {name: os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json") for name in ("byte_bpe_50k", "word_bpe_49k")}
 BYTES, WORDS = TOKENIZERS.values()
@@ -48,6 +49,29 @@ def test_long_unsplit_text_is_joined_exactly(path, alphabet):
         assert bpe.encode_unsplit(tokenizer, text, 40) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_cut_texts_are_joined_exactly():
+    rng = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", "bc", " ", "  ", "\n", "\u3000", "x" * 9, "é"], k=rng.randint(0, 40)))
+        for size in (1, 3, 7):
+            parts = [WORD.findall(part) for part in bpe.leaves(text, size)]
+            assert bpe.join_leaves(parts) == WORD.findall(text)
+
+
+def test_ordinary_documents_are_encoded_as_trees(spark, small_tables, monkeypatch):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text")
+    rows = docs.select("doc_id", "text", bpe.round_trip_digests(F.col("text"), WORDS).alias("d")).select("doc_id", "text", "d.*").collect()
+    library = TextEncoder(WORDS).tokenizer
+    for row in rows:
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        assert [row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]] == [len(ids), *digests]
+    joins = []
+    monkeypatch.setattr(bpe, "join_words", lambda left, right, join=bpe.join_words: joins.append(1) or join(left, right))
+    list(bpe.TreeEncoder(WORDS).encode([r["text"] for r in rows]))
+    assert len(joins) > len(rows) / 2
+
+
 def test_encode_and_decode_columns(spark):
     texts = ["Hello there", None, "", "ab" * 9000]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
@@ -150,3 +174,19 @@ def test_control_characters_do_not_hide_a_capture(spark):
     captures = web_archive.write_archives(table, web_archive.archive_folder(spark))
     found = web_archive.find_captures(web_archive.build_index(captures), captures)
     assert {(r["page"], r["payload"]) for r in web_archive.read_captures(found).collect()} == {(i, html) for i, _, html in pages}
+
+
+def test_equal_pieces_are_packed_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_TOGETHER", 1000)
+    pieces = spark.range(6000).select(F.lit(1).alias("doc_id"), F.lit(100).cast("long").alias("length"))
+    sizes = Counter(r["sequence_id"] >> 40 for r in packing.pack_pieces(pieces).collect())
+    assert len(sizes) == 6 and max(sizes.values()) < 1100
+
+
+def test_rows_without_an_id_fill_several_shards(spark, scratch):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("some words " * 20).alias("text"))
+    token_store.write_tokens(docs, f"{scratch}/ids", BYTES, shard_bytes=100_000)
+    sizes = [r["count"] for r in spark.read.orc(f"{scratch}/ids").groupBy("shard").count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 1000
+    starts = sorted(r["start"] for r in token_store.read_tokens(spark, f"{scratch}/ids").collect())
+    assert len(set(np.diff(starts))) == 1

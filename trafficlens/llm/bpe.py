@@ -1,27 +1,30 @@
-"""BPE encoding and decoding of whole texts, however long their unsplit parts are.
-
-Text is encoded word by word.  A long run without white space (a data URI,
-a base64 block, a script written without spaces) is cut into leaves that are
-encoded in parallel and then joined pairwise, as a tree.  A cut spoils only the
-tokens next to it.  A growing window around it is therefore encoded again until
-it shares a token with both sides; from there on the sides are right, since a
-row of BPE tokens is valid exactly when every two neighbours are.
+"""BPE encoding and decoding of whole texts by tree concatenation.
+
+A text is cut in halves until the parts are short, wherever the cuts fall.  The parts of many
+texts are encoded at once and then joined pairwise.  A cut spoils only what lies next to
+it, so a growing window around it is encoded again until both sides agree with it.
+
+That happens on two levels.  Texts are joined at words, whose ids are remembered, so
+common words are encoded once.  A long run without white space (a data URI, a base64
+block, a script written without spaces) is one word and a tree of its own: its parts
+are joined at tokens, since a row of BPE tokens is valid exactly when every two neighbours are.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.llm.tokens import TextEncoder
+from trafficlens.llm.tokens import CHARS_AT_ONCE, REMEMBERED, WORD, TextEncoder
 
-#: Longest run, in characters, that is encoded in one piece; also a leaf's size.
-LEAF_CHARS = 4096
+#: Longest text, in characters, that is encoded in one part; also the longest word.
+LEAF_CHARS = 2048
 #: Characters on each side of a cut in the first window.
 FIRST_WINDOW = 32
 
@@ -80,27 +83,94 @@ def encode_unsplit(tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -> list[i
     return [t[0] for t in parts[0][2]] if parts else []
 
 
-@functools.cache
-def tree_encoder(path: str, leaf_chars: int = LEAF_CHARS) -> TextEncoder:
-    """An encoder that treats words of more than ``leaf_chars`` characters as trees.
+def leaves(text: str, leaf_chars: int = LEAF_CHARS) -> list[str]:
+    """``text`` cut in halves, and those again, until no part has more than ``leaf_chars`` characters."""
+    if len(text) <= leaf_chars:
+        return [text]
+    middle = len(text) // 2
+    return leaves(text[:middle], leaf_chars) + leaves(text[middle:], leaf_chars)
+
+
+def join_words(left: list[str], right: list[str]) -> list[str]:
+    """The words of two neighbouring parts of a text, read together.
+
+    The window takes one more word from each side until its first and last words are
+    those of the sides.  Words end where white space begins, so everything beyond is right too.
+    """
+    width = 1
+    while True:
+        before, after = left[-width:], right[:width]
+        window = WORD.findall("".join(before + after))
+        whole_left, whole_right = width >= len(left), width >= len(right)
+        if len(window) > 1 or whole_left and whole_right:
+            if (whole_left or window[0] == before[0]) and (whole_right or window[-1] == after[-1]):
+                return left[:-width] + window + right[width:]
+        width *= 2
+
+
+def join_leaves(parts: list[list[str]]) -> list[str]:
+    """The words of a whole text from those of its leaves, joined two by two."""
+    while len(parts) > 1:
+        joined = [join_words(*parts[k : k + 2]) for k in range(0, len(parts) - 1, 2)]
+        parts = joined + parts[2 * len(joined) :]
+    return parts[0]
+
+
+class TreeEncoder(TextEncoder):
+    """Encodes the leaves of whole texts, then the windows around their joins.
 
     Special tokens written out in a text count as the library counts them, so
     a long word that holds one is left to the library.
     """
 
-    def encode_words(words: list[str]) -> list[list[int]]:
+    def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
+        super().__init__(path, self._encode_with_long)
+        self.leaf_chars = leaf_chars
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _encode_with_long(self, words: list[str]) -> list[list[int]]:
         long = {
-            w: encode_unsplit(encoder.tokenizer, w, leaf_chars)
+            w: encode_unsplit(self.tokenizer, w, self.leaf_chars)
             for w in words
-            if len(w) > leaf_chars and not any(s in w for s in special)
+            if len(w) > self.leaf_chars and not any(s in w for s in self.special)
         }
         short = [w for w in words if w not in long]
-        ids = dict(zip(short, encoder._encode_words(short))) | long
+        ids = dict(zip(short, self._encode_words(short))) | long
         return [ids[w] for w in words]
 
-    encoder = TextEncoder(path, encode_words)
-    special = [t.content for t in encoder.tokenizer.get_added_tokens_decoder().values()]
-    return encoder
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order.  A missing text counts as empty."""
+        waiting, chars = [], 0
+        for text in texts:
+            waiting.append([WORD.findall(part) for part in leaves(text or "", self.leaf_chars)])
+            chars += len(text or "")
+            if chars >= CHARS_AT_ONCE:
+                yield from self._join(waiting)
+                waiting, chars = [], 0
+        yield from self._join(waiting)
+
+    def _join(self, texts: list[list[list[str]]]) -> Iterator[bytes]:
+        new = self._learn(part for parts in texts for part in parts)
+        whole = [join_leaves(parts) for parts in texts]
+        new += self._learn(whole)
+        for words in whole:
+            yield b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > REMEMBERED:  # frequent words came first, so the latest ones go
+            for word in new:
+                del self.known[word]
+
+    def _learn(self, rows: Iterable[list[str]]) -> list[str]:
+        """Encode the words that are not known yet, and return them."""
+        new = list(set().union(*rows).difference(self.known))
+        for word, ids in zip(new, self.encode_words(new)):
+            self.known[word] = array("I", ids).tobytes()
+        return new
+
+
+@functools.cache
+def tree_encoder(path: str) -> TreeEncoder:
+    """One encoder for each tokenizer file and Python worker."""
+    return TreeEncoder(path)
 
 
 def encode_text(text: Column, tokenizer_path: str) -> Column:

@@ -35,7 +35,7 @@ def mark_exact_duplicates(
 
     Adds ``keep_id`` (the smallest or largest id among equal texts, by
     ``keep``), ``group_size`` (rows with that text) and ``kept`` (whether the
-    row's own id is the kept one).  Columns of these names are replaced.
+    row's own id is the kept one).  Columns of these names, in any case, are replaced.
 
     A NULL text counts as empty.  NULL ids lose against any other id; a text
     whose rows all lack an id has a NULL ``keep_id`` and keeps them.  Rows that
@@ -67,7 +67,7 @@ def mark_exact_duplicates(
     own = F.col(id_col)
     single = F.col("group_size").isNull()
     return marked.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in MARKS],
+        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in MARKS],
         F.when(single, own).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (single | own.eqNullSafe(F.col("keep_id"))).alias("kept"),

@@ -47,11 +47,12 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_repeat_words`` counts the words that lie in a three-word window found at
     least twice in the text.  Windows are compared by 64-bit hashes; they are
     sorted only in texts that hold a repeated one.  A NULL text counts as empty.
+    Working columns begin with ``_rules_``; all others come back.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    step1 = docs.drop(*STATISTICS).withColumns({"_words": _words(text), "_lines": lines})
-    words = F.col("_words")
+    step1 = docs.drop(*STATISTICS).withColumns({"_rules_words": _words(text), "_rules_lines": lines})
+    words = F.col("_rules_words")
     windows = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)),
@@ -61,29 +62,29 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "n_words": F.size(words).cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "_windows": windows,
+            "n_dup_lines": (F.size("_rules_lines") - F.size(F.array_distinct("_rules_lines"))).cast("long"),
+            "_rules_windows": windows,
         }
     )
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    by_hash = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    step3 = step2.withColumn("_sorted", F.when(repeats, by_hash))
-    pairs = F.col("_sorted")
+    repeats = F.size(F.array_distinct("_rules_windows")) < F.size("_rules_windows")
+    by_hash = F.sort_array(F.transform("_rules_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    step3 = step2.withColumn("_rules_sorted", F.when(repeats, by_hash))
+    pairs = F.col("_rules_sorted")
     twice = F.transform(
         pairs,
         lambda p, i: F.when(
             p["h"].eqNullSafe(F.get(pairs, i - 1)["h"]) | p["h"].eqNullSafe(F.get(pairs, i + 1)["h"]), p["i"]
         ),
     )
-    step4 = step3.withColumn("_starts", F.sort_array(F.filter(twice, lambda i: i.isNotNull())))
-    starts = F.col("_starts")
+    step4 = step3.withColumn("_rules_starts", F.sort_array(F.filter(twice, lambda i: i.isNotNull())))
+    starts = F.col("_rules_starts")
     covered = F.aggregate(
         F.transform(starts, lambda s, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - s, F.lit(3)))),
         F.lit(0),
         lambda total, n: total + n,
     )
     return step4.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop(
-        "_words", "_lines", "_windows", "_sorted", "_starts"
+        "_rules_words", "_rules_lines", "_rules_windows", "_rules_sorted", "_rules_starts"
     )
 
 
@@ -106,12 +107,12 @@ def target_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     """
     ids = stored(trusted.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct(), "trusted-ids")
     marked = join_narrow(
-        docs.select(F.col(id_col), F.col(text_col).alias("_text")), ids.withColumn("_trusted", F.lit(1)), id_col, "left"
+        docs.select(F.col(id_col), F.col(text_col).alias("_rules_text")), ids.withColumn("_rules_trusted", F.lit(1)), id_col, "left"
     )
     counts = (
-        marked.select("_trusted", F.explode(gram_buckets(F.col("_text"))).alias("bucket"))
+        marked.select("_rules_trusted", F.explode(gram_buckets(F.col("_rules_text"))).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("all"), F.count("_trusted").alias("trusted"))
+        .agg(F.count("*").alias("all"), F.count("_rules_trusted").alias("trusted"))
         .collect()
     )
     corpus, target = sum(r["all"] for r in counts), sum(r["trusted"] for r in counts)
@@ -133,14 +134,14 @@ def with_quality(docs: DataFrame, weights: list[int], text_col: str = "text") ->
     """
     table = F.from_json(F.lit(json.dumps(weights)), "array<int>")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    scored = with_statistics(docs.drop(*VERDICTS), text_col).withColumn("_grams", gram_buckets(text))
-    total = F.aggregate("_grams", F.lit(0).cast("long"), lambda sum_, g: sum_ + F.get(table, g.cast("int")))
-    ratio = F.when(F.size("_grams") > 0, total * UNIT / F.size("_grams")).otherwise(0.0)
+    scored = with_statistics(docs.drop(*VERDICTS), text_col).withColumn("_rules_grams", gram_buckets(text))
+    total = F.aggregate("_rules_grams", F.lit(0).cast("long"), lambda sum_, g: sum_ + F.get(table, g.cast("int")))
+    ratio = F.when(F.size("_rules_grams") > 0, total * UNIT / F.size("_rules_grams")).otherwise(0.0)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     # Always true.  A filter on the verdict stays above it; pushed down, it would compute every step again.
     evaluated = F.monotonically_increasing_id() >= 0
     return (
         scored.withColumns({"base_failed": failed, "target_ratio": ratio})
-        .drop("_grams")
+        .drop("_rules_grams")
         .withColumn("kept", ~F.col("base_failed") & (F.col("target_ratio") >= THRESHOLD) & evaluated)
     )

@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.session import join_small, work_dir
 
 # Memory that one row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 100
 
+#: Folders written since each open :func:`temporary_tables` block began.
+_written: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside the block when it ends.
+
+    Nothing that is read later may depend on them.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
@@ -19,6 +40,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
+    for paths in _written[-1:]:
+        paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
