@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm import exact_dedup, packing, personal_data, quality_rules, simhash
 from trafficlens.llm.queries import trusted_weights
-from trafficlens.llm.storage import join_narrow, stored
+from trafficlens.llm.storage import join_narrow, stored, temporary_tables
+from trafficlens.session import work_dir
 
-#: Working column with a unique key for each row.
-ROW = "_row_key"
+#: Working columns: a unique key for each row, and all of a document's own columns.
+ROW, DOC = "_row_key", "_document"
+
+
+def wrapped(docs: DataFrame) -> Column:
+    """The documents' columns as one, so that no name of theirs meets one that a stage adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(DOC)
 
 
 def with_row_key(docs: DataFrame, *order: Column | str) -> DataFrame:
@@ -27,16 +33,16 @@ def with_row_key(docs: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; a NULL text counts as empty and goes."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    judged = quality_rules.with_quality(docs, trusted_weights(docs, labels))
-    return judged.where("kept").select(*docs.columns)
+    judged = quality_rules.with_quality(docs.select("text", wrapped(docs)), trusted_weights(docs, labels))
+    return judged.where("kept").select(f"{DOC}.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text: the one with the largest id, and a single row if several share it or lack one."""
-    keyed = with_row_key(docs, "doc_id")
-    return exact_dedup.mark_exact_duplicates(keyed, id_col=ROW, keep="largest").where("kept").select(*docs.columns)
+    keyed = with_row_key(docs, "doc_id").select(ROW, "text", wrapped(docs))
+    return exact_dedup.mark_exact_duplicates(keyed, id_col=ROW, keep="largest").where("kept").select(f"{DOC}.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,9 +60,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in training sequences."""
+    """Encode the documents and place their pieces, token ids included, in training sequences.
+
+    A NULL text counts as empty.  :func:`trafficlens.llm.packing.packed_sequences` puts the pieces together.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer))
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer, with_ids=True))
 
 
 STAGES = [
@@ -69,8 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; returns the placed pieces."""
+    """All stages over the ``documents`` table; returns the placed pieces with their token ids.
+
+    All working tables are deleted at the end; only the result stays in the shared folder.
+    """
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    folder = work_dir(spark, "corpus")
+    with temporary_tables(spark):
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        last = STAGES[-1][1](spark, docs, tables_dir)
+        last.write.parquet(folder)
+    return spark.read.schema(last.schema).parquet(folder)
