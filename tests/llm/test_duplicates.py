@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,7 +88,10 @@ def test_components_of_chains_and_stars(spark):
     assert found == want
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("bits", [64, 6])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, bits):
+    """Also with so few bits that most windows share a hash without being equal, and with many buckets."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 40)
     rng = random.Random(2)
     texts = [" ".join(rng.choices("abc", k=rng.randint(0, 60))) for _ in range(60)] + [None, "", "a b", "x y z " * 9]
     size = 6
@@ -98,7 +102,7 @@ def test_repeated_passages_equal_brute_force(spark):
         gone = {k + j for k in range(len(w) - size + 1) if starts[tuple(w[k : k + size])] > 1 for j in range(size)}
         want[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    rows = substring_dedup.remove_repeated_passages(docs, window_words=size).collect()
+    rows = substring_dedup.remove_repeated_passages(docs, window_words=size, hash_bits=bits).collect()
     assert {r[0]: tuple(r[1:]) for r in rows} == want
 
 
@@ -124,3 +128,11 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
     assert found == Counter([*once, *rows[13:]])
     near = Counter((r["doc_id"], (r["text"] or "").lower()) for r in corpus_pipeline.drop_near_copies(spark, exact, "").collect())
     assert near == Counter([*once, (3, long), (1, "j k l"), (None, "m n o")])
+
+
+def test_places_survive_packing():
+    rng = np.random.default_rng(1)
+    rows = [np.sort(rng.choice(1 << 31, n, replace=False)) for n in (1, 5, 300, 2)]
+    sizes = np.array([len(r) for r in rows])
+    packed = substring_dedup.pack_places(np.concatenate(rows), sizes)
+    assert substring_dedup.unpack_places(packed, sizes).tolist() == np.concatenate(rows).tolist()

@@ -5,12 +5,14 @@ buckets by their leading bits and counted there.  Only the hashes travel, packed
 numbers: about nine bytes a window.  A task sends each of its distinct hashes
 once, so a passage that sits in every document costs one entry a task.  The
 positions that a bucket finds repeated go back to the documents they came
-from, where overlapping windows merge into maximal intervals.
+from.  A second, independent hash confirms them, and windows that overlap merge into
+maximal intervals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.storage import stored
+from trafficlens.llm.storage import join_narrow, stored
 from trafficlens.session import join_small
 
 WINDOW_WORDS = 35
@@ -31,8 +33,10 @@ BUCKET_BYTES = 3_000_000
 BASE = 0x9E3779B97F4A7C15
 
 # A packed chunk has one row for each bucket, and one that says which document holds which windows.
-PACKED = "bucket int, chunk long, hashes binary, places binary, twice binary"
-FOUND = "chunk long, docs binary, places binary"
+PACKED = ["bucket", "chunk", "hashes", "places", "twice"]
+PACKED_SCHEMA = "bucket int, chunk long, hashes binary, places binary, twice binary"
+FOUND = ["chunk", "docs", "places"]
+FOUND_SCHEMA = "chunk long, docs binary, places binary"
 DIRECTORY = -1
 
 
@@ -51,18 +55,51 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return (sums[size:] - sums[:-size]) * _powers(pow(BASE, -1, 1 << 64), len(words) - size + 1)
 
 
-def _planes(places: np.ndarray) -> bytes:
-    """Gaps between rising places, all low bytes first: the high ones are mostly zero and compress away."""
-    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def hashed_words(text: str | None, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of every word."""
+    from xxhash import xxh3_64_intdigest
+
+    words = (text or "").encode().split()
+    return np.fromiter((xxh3_64_intdigest(w, seed) for w in words) if seed else map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Rows of binary data that lie one after the other; ``ends`` count elements of ``data``."""
+    offsets = np.r_[0, ends * data.itemsize].astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _plane_places(sizes: np.ndarray) -> np.ndarray:
+    """Where the four bytes of each number go in rows that hold all low bytes first, then the next ones."""
+    starts = np.cumsum(sizes) - sizes
+    size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
+    low = 3 * first + np.arange(len(size))
+    return low[:, None] + size[:, None] * np.arange(4)
 
 
-def _from_planes(packed: bytes) -> np.ndarray:
-    gaps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    return np.cumsum(gaps, dtype=np.uint32)
+def pack_places(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Rows of rising numbers as gaps, low bytes first: the high ones are mostly zero and compress away."""
+    gaps = np.diff(places, prepend=0)
+    starts = np.cumsum(sizes) - sizes
+    gaps[starts] = places[starts]
+    packed = np.empty(4 * len(gaps), np.uint8)
+    packed[_plane_places(sizes)] = gaps.astype("<u4").view(np.uint8).reshape(-1, 4)
+    return packed
 
 
-def _pack(keys: list[int], windows: list[np.ndarray], buckets: int) -> Iterator[dict]:
-    """Rows of one chunk: its distinct hashes by bucket, and its directory."""
+def unpack_places(packed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`pack_places` packed in rows of these sizes."""
+    gaps = np.ascontiguousarray(packed[_plane_places(sizes)]).view("<u4").ravel().astype(np.int64)
+    sums = np.cumsum(gaps)
+    starts = np.cumsum(sizes) - sizes
+    return sums - np.repeat(sums[starts] - gaps[starts], sizes)
+
+
+def _pack(keys: list[int], windows: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """One chunk: its directory, and its distinct hashes by bucket.
+
+    No step loops over buckets, so many of them with a few hashes each cost little more.
+    """
     from xxhash import xxh3_64_intdigest
 
     hashes = np.concatenate(windows)
@@ -74,128 +111,158 @@ def _pack(keys: list[int], windows: list[np.ndarray], buckets: int) -> Iterator[
     first = np.r_[True, ordered[1:] != ordered[:-1]]
     repeated = np.zeros(len(hashes), bool)  # within the chunk
     repeated[order] = ~first | np.r_[~first[1:], False]
-    yield {"bucket": DIRECTORY, "chunk": chunk, "hashes": docs.tobytes(), "places": ends.tobytes(),
-           "twice": np.flatnonzero(repeated).astype(np.uint32).tobytes()}
+    directory = [DIRECTORY], [chunk], [docs.tobytes()], [ends.tobytes()], [np.flatnonzero(repeated).astype("<u4").tobytes()]
+    kinds = pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()
+    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(directory, kinds)], PACKED)
+
     sent = np.sort(order[first])
     to = ((hashes[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     by_bucket = np.argsort(to, kind="stable")
-    for part in np.split(by_bucket, np.flatnonzero(np.diff(to[by_bucket])) + 1):
-        places = sent[part]
-        yield {
-            "bucket": int(to[part[0]]),
-            "chunk": chunk,
-            "hashes": hashes[places].tobytes(),
-            "places": _planes(places),
-            "twice": np.packbits(repeated[places]).tobytes(),
-        }
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Hash the windows of documents given as (key, text) and pack them."""
-    from xxhash import xxh3_64_intdigest
+    places, to = sent[by_bucket], to[by_bucket]
+    ends = np.r_[np.flatnonzero(np.diff(to)) + 1, len(to)]
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(to[ends - 1]),
+            pa.array(np.full(len(ends), chunk, np.int64)),
+            _binaries(hashes[places], ends),
+            _binaries(pack_places(places, np.diff(ends, prepend=0)), 4 * ends),
+            _binaries(repeated[places].astype(np.uint8), ends),
+        ],
+        PACKED,
+    )
 
-    schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in ("hashes", "places", "twice")]])
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int, buckets: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Hash the windows of documents given as (key, text) and pack them."""
     keys: list[int] = []
     windows: list[np.ndarray] = []
     held = 0
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1)):
-            words = (text.as_py() or "").encode().split()
-            if len(words) < size:
+            found = window_hashes(hashed_words(text.as_py()), size) << np.uint64(64 - bits)
+            if not len(found):
                 continue
-            hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
             keys.append(key.as_py())
-            windows.append(window_hashes(hashed, size))
-            held += len(windows[-1])
+            windows.append(found)
+            held += len(found)
             if held >= CHUNK_WINDOWS:
-                yield pa.RecordBatch.from_pylist(list(_pack(keys, windows, buckets)), schema)
+                yield from _pack(keys, windows, buckets)
                 keys, windows, held = [], [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(list(_pack(keys, windows, buckets)), schema)
+        yield from _pack(keys, windows, buckets)
+
 
+def _joined(table: pa.Table, column: str, kind: type | str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
-def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
+
+def _repeated(table: pa.Table) -> pa.Table:
     """Places of the hashes in one bucket that two chunks sent, or one chunk holds twice.
 
     A chunk's directory passes through, with the places it found repeated itself.
     """
-    if rows["bucket"].iloc[0] == DIRECTORY:
-        own = rows[["chunk", "twice"]].rename(columns={"twice": "places"}).assign(docs=None)
-        return pd.concat([own, rows[["chunk"]].assign(docs=rows["hashes"] + rows["places"], places=None)])[["chunk", "docs", "places"]]
-    parts = [np.frombuffer(x, np.uint64) for x in rows["hashes"]]
-    hashes = np.concatenate(parts)
-    twice = np.concatenate([np.unpackbits(np.frombuffer(t, np.uint8), count=len(p)) for t, p in zip(rows["twice"], parts)])
+    chunks = table.column("chunk")
+    if table.column("bucket")[0].as_py() == DIRECTORY:
+        docs = [h + p for h, p in zip(table.column("hashes").to_pylist(), table.column("places").to_pylist())]
+        return pa.table([chunks, pa.array(docs, pa.binary()), table.column("twice")], FOUND)
+    hashes, twice = _joined(table, "hashes", np.uint64), _joined(table, "twice", np.uint8)
+    sizes = np.array([len(x) for x in table.column("twice").to_pylist()])
     order = np.argsort(hashes)
     ordered = hashes[order]
     starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     counts = np.diff(np.r_[starts, len(ordered)])
     often = np.empty(len(hashes), bool)
-    often[order] = np.repeat((counts > 1) | np.logical_or.reduceat(twice[order].astype(bool), starts), counts)
-    found, at = [], 0
-    for chunk, part, places in zip(rows["chunk"], parts, rows["places"]):
-        where = _from_planes(places)[often[at : at + len(part)]]
-        at += len(part)
-        if len(where):
-            found.append((chunk, None, where.tobytes()))
-    return pd.DataFrame(found, columns=["chunk", "docs", "places"])
-
-
-def _intervals(size: int):
-    """Function that turns one chunk's repeated places into word intervals by document."""
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        directory = np.frombuffer(rows["docs"].dropna().iloc[0], np.int64)
-        docs, ends = np.split(directory, 2)
-        places = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["places"].dropna()])
-        if not len(places):
-            return pd.DataFrame(columns=["doc", "starts", "ends"])
-        owner = np.searchsorted(ends, places, side="right")
-        starts = places - np.r_[0, ends[:-1]][owner]
-        docs, number = np.unique(docs, return_inverse=True)  # a repeated row repeats its document's places
-        owner, starts = np.divmod(np.unique((number[owner] << 32) + starts), 1 << 32)
-        first = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(starts) > size)])
-        last = np.r_[first[1:], len(starts)] - 1
-        table = pd.DataFrame({"doc": docs[owner[first]], "start": starts[first], "end": starts[last] + size})
-        return table.groupby("doc", as_index=False).agg(starts=("start", list), ends=("end", list))
-
-    return merge
-
-
-def repeated_intervals(docs: DataFrame, key_col: str, text_col: str, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``(doc, starts, ends)``: word intervals covered by windows that occur more than once.
+    often[order] = np.repeat((counts > 1) | (np.maximum.reduceat(twice[order], starts) > 0), counts)
+    places = unpack_places(_joined(table, "places", np.uint8), sizes)[often].astype("<u4")
+    found = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[often], minlength=len(sizes))
+    rows = np.flatnonzero(found)
+    return pa.table([chunks.take(pa.array(rows)), pa.nulls(len(rows), pa.binary()), _binaries(places, np.cumsum(found[rows]))], FOUND)
+
+
+def _starts(rows: pd.DataFrame) -> pd.DataFrame:
+    """First words of one chunk's repeated windows, by document."""
+    directory = np.frombuffer(rows["docs"].dropna().iloc[0], np.int64)
+    docs, ends = np.split(directory, 2)
+    places = np.frombuffer(b"".join(rows["places"].dropna()), "<u4")
+    if not len(places):
+        return pd.DataFrame(columns=["doc", "starts"])
+    owner = np.searchsorted(ends, places, side="right")
+    starts = places - np.r_[0, ends[:-1]][owner]
+    docs, number = np.unique(docs, return_inverse=True)  # a repeated row repeats its document's places
+    owner, starts = np.divmod(np.unique((number[owner] << 32) + starts), 1 << 32)
+    first = np.flatnonzero(np.r_[True, np.diff(owner) != 0])
+    return pd.DataFrame({"doc": docs[owner[first]], "starts": np.split(starts.astype(np.int32), first[1:])})
+
+
+def repeated_windows(docs: DataFrame, key_col: str, text_col: str, window_words: int, bits: int = 64) -> DataFrame:
+    """``(doc, starts)``: first words of the windows whose hash occurs more than once.
 
     ``key_col`` is a number that tells documents apart.  Documents without a repeated
     window have no row.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, size // BUCKET_BYTES)
-    packed = docs.select(key_col, text_col).mapInArrow(lambda batches: _chunks(batches, window_words, buckets), PACKED)
+    packed = docs.select(key_col, text_col).mapInArrow(lambda batches: _chunks(batches, window_words, buckets, bits), PACKED_SCHEMA)
     # Directories are spread by chunk; a bucket's rows are bounded, as the buckets grow in number with the text.
     dealt = packed.groupBy("bucket", F.when(F.col("bucket") == DIRECTORY, F.col("chunk")).alias("_of"))
-    found = dealt.applyInPandas(lambda rows: _repeated(rows), FOUND)
-    return found.groupBy("chunk").applyInPandas(_intervals(window_words), "doc long, starts array<int>, ends array<int>")
+    found = dealt.applyInArrow(lambda table: _repeated(table), FOUND_SCHEMA)
+    starts = found.groupBy("chunk").applyInPandas(lambda rows: _starts(rows), "doc long, starts array<int>")
+    return starts.groupBy("doc").agg(F.first("starts").alias("starts"))
 
 
-def kept_words(text: Column, starts: Column, ends: Column) -> Column:
-    """Struct of a text's word count, its removed words, and the kept ones joined by spaces."""
+def confirmed(rows: DataFrame, window_words: int) -> DataFrame:
+    """``rows(_key, text, _starts)`` without the windows that only share a hash with others.
+
+    Counts a second hash of every window listed.  One that occurs once marks a window without a
+    twin.  There are hardly ever any, so they are looked up only if there are.
+    """
+    def hashes(batches: Iterator[pa.RecordBatch], count: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts, starts = (column.to_pylist() for column in batch.columns)
+            found = [window_hashes(hashed_words(t, seed=1), window_words)[s].view(np.int64) for t, s in zip(texts, starts)]
+            checks = np.concatenate([np.empty(0, np.int64), *found])
+            if count:
+                columns = np.unique(checks, return_counts=True)
+            else:
+                columns = checks, np.repeat(np.array(keys, np.int64), [len(f) for f in found]), np.concatenate([np.empty(0, np.int64), *starts]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["check", "n"] if count else ["check", "_key", "start"])
+
+    listed = rows.where("_starts IS NOT NULL").select("_key", "text", "_starts")
+    counts = listed.mapInArrow(lambda batches: hashes(batches, True), "check long, n long").groupBy("check").agg(F.sum("n").alias("n"))
+    alone = stored(counts.where("n = 1").select("check"), "lone-windows")
+    if alone.isEmpty():
+        return rows
+    places = listed.mapInArrow(lambda batches: hashes(batches, False), "check long, _key long, start long")
+    wrong = join_narrow(places, alone, "check", "left_semi").groupBy("_key").agg(F.collect_set(F.col("start").cast("int")).alias("_wrong"))
+    kept = F.when(F.col("_wrong").isNull(), F.col("_starts")).otherwise(F.array_except("_starts", "_wrong"))
+    return rows.join(wrong, "_key", "left").withColumn("_starts", kept).drop("_wrong")
+
+
+def kept_words(text: Column, starts: Column, window_words: int) -> Column:
+    """Struct of a text's word count, its removed words, and the kept ones joined by spaces.
+
+    Every word under a window that begins at one of ``starts`` is removed.
+    """
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, first, last in zip(texts, starts, ends):
+        for text, first in zip(texts, starts):
             words = (text or "").encode().split()
             kept = words
-            if first is not None:
-                edges = [0, *np.stack([first, last], axis=1).ravel(), len(words)]
-                kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
+            if first is not None and len(first):
+                edges = np.zeros(len(words) + 1, np.int64)
+                edges[first] += 1
+                edges[first + window_words] -= 1
+                kept = [*compress(words, (np.cumsum(edges[:-1]) == 0).tolist())]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    return cut(text, starts, ends)
+    return cut(text, starts)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS, hash_bits: int = 64
 ) -> DataFrame:
     """``(id, n_words, n_removed, kept_text)`` for every document.
 
@@ -204,13 +271,12 @@ def remove_repeated_passages(
     on the input, so no copy of a repeated passage stays.  Words end at ASCII white
     space.  A NULL text has no words.  Rows are told apart by id and text together:
     repeated rows repeat each other's passages, and rows without an id are judged alike.
+    Fewer ``hash_bits`` make more windows share a hash; the result stays the same.
     """
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col), text, F.xxhash64(id_col, text_col, F.lit(0)).alias("_key"))
-    found = stored(repeated_intervals(rows, "_key", text_col, window_words), "repeated-passages")
-    once = found.groupBy("doc").agg(F.first("starts").alias("starts"), F.first("ends").alias("ends"))
-    size = found.agg(F.sum(200 + 16 * F.size("starts"))).first()[0] or 0
-    joined = join_small(rows, once.withColumnRenamed("doc", "_key"), "_key", "left", size)
-    return joined.select(id_col, kept_words(F.col(text_col), F.col("starts"), F.col("ends")).alias("_cut")).select(
-        id_col, "_cut.*"
-    )
+    key = F.xxhash64(id_col, text_col, F.lit(0))
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), key.alias("_key"))
+    found = stored(repeated_windows(rows, "_key", "text", window_words, hash_bits), "repeated-windows")
+    size = found.agg(F.sum(200 + 4 * F.size("starts"))).first()[0] or 0
+    marked = join_small(rows, found.select(F.col("doc").alias("_key"), F.col("starts").alias("_starts")), "_key", "left", size)
+    cut = kept_words(F.col("text"), F.col("_starts"), window_words).alias("_cut")
+    return confirmed(marked, window_words).select(F.col("_id").alias(id_col), cut).select(id_col, "_cut.*")
