@@ -180,22 +180,32 @@ def _repeated(table: pa.Table) -> pa.Table:
 
 
 def _starts(rows: pd.DataFrame) -> pd.DataFrame:
-    """First words of one chunk's repeated windows, by document."""
+    """Where one chunk's repeated windows start, by document, as rows of neighbouring words."""
     directory = np.frombuffer(rows["docs"].dropna().iloc[0], np.int64)
     docs, ends = np.split(directory, 2)
     places = np.frombuffer(b"".join(rows["places"].dropna()), "<u4")
     if not len(places):
-        return pd.DataFrame(columns=["doc", "starts"])
+        return pd.DataFrame(columns=["doc", "firsts", "lasts"])
     owner = np.searchsorted(ends, places, side="right")
     starts = places - np.r_[0, ends[:-1]][owner]
     docs, number = np.unique(docs, return_inverse=True)  # a repeated row repeats its document's places
     owner, starts = np.divmod(np.unique((number[owner] << 32) + starts), 1 << 32)
-    first = np.flatnonzero(np.r_[True, np.diff(owner) != 0])
-    return pd.DataFrame({"doc": docs[owner[first]], "starts": np.split(starts.astype(np.int32), first[1:])})
+    apart = np.r_[True, (np.diff(owner) != 0) | (np.diff(starts) != 1), True]
+    firsts, lasts = starts[apart[:-1]], starts[apart[1:]]
+    owner = owner[apart[:-1]]
+    rows = np.flatnonzero(np.r_[True, np.diff(owner) != 0])
+    lists = [np.split(x.astype(np.int32), rows[1:]) for x in (firsts, lasts)]
+    return pd.DataFrame({"doc": docs[owner[rows]], "firsts": lists[0], "lasts": lists[1]})
+
+
+def window_starts(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """All numbers from each of ``firsts`` to its last one."""
+    sizes = np.asarray(lasts, np.int64) - firsts + 1
+    return np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def repeated_windows(docs: DataFrame, key_col: str, text_col: str, window_words: int, bits: int = 64) -> DataFrame:
-    """``(doc, starts)``: first words of the windows whose hash occurs more than once.
+    """``(doc, firsts, lasts)``: windows whose hash occurs more than once start between each first and last word.
 
     ``key_col`` is a number that tells documents apart.  Documents without a repeated
     window have no row.
@@ -206,59 +216,75 @@ def repeated_windows(docs: DataFrame, key_col: str, text_col: str, window_words:
     # Directories are spread by chunk; a bucket's rows are bounded, as the buckets grow in number with the text.
     dealt = packed.groupBy("bucket", F.when(F.col("bucket") == DIRECTORY, F.col("chunk")).alias("_of"))
     found = dealt.applyInArrow(lambda table: _repeated(table), FOUND_SCHEMA)
-    starts = found.groupBy("chunk").applyInPandas(lambda rows: _starts(rows), "doc long, starts array<int>")
-    return starts.groupBy("doc").agg(F.first("starts").alias("starts"))
+    starts = found.groupBy("chunk").applyInPandas(lambda rows: _starts(rows), "doc long, firsts array<int>, lasts array<int>")
+    return starts.groupBy("doc").agg(F.first("firsts").alias("firsts"), F.first("lasts").alias("lasts"))
 
 
-def confirmed(rows: DataFrame, window_words: int) -> DataFrame:
-    """``rows(_key, text, _starts)`` without the windows that only share a hash with others.
+def lone_windows(rows: DataFrame, window_words: int) -> DataFrame | None:
+    """``(_key, wrong)``: windows in ``rows(_key, text, _firsts, _lasts)`` that only share a hash with others.
 
     Counts a second hash of every window listed.  One that occurs once marks a window without a
-    twin.  There are hardly ever any, so they are looked up only if there are.
+    twin.  There are hardly ever any, and then nothing is looked up or returned.
     """
-    def hashes(batches: Iterator[pa.RecordBatch], count: bool) -> Iterator[pa.RecordBatch]:
+    def checks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for key, text, firsts, lasts in zip(*(column.to_pylist() for column in batch.columns)):
+            starts = window_starts(np.array(firsts), np.array(lasts))
+            yield key, starts, window_hashes(hashed_words(text, seed=1), window_words)[starts].view(np.int64)
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        columns = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["check", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [np.empty(0, np.int64)], 0
+        for batch in batches:
+            for _, _, hashes in checks(batch):
+                found.append(hashes)
+                held += len(hashes)
+                if held >= CHUNK_WINDOWS:
+                    yield counted(found)
+                    found, held = [np.empty(0, np.int64)], 0
+        yield counted(found)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, starts = (column.to_pylist() for column in batch.columns)
-            found = [window_hashes(hashed_words(t, seed=1), window_words)[s].view(np.int64) for t, s in zip(texts, starts)]
-            checks = np.concatenate([np.empty(0, np.int64), *found])
-            if count:
-                columns = np.unique(checks, return_counts=True)
-            else:
-                columns = checks, np.repeat(np.array(keys, np.int64), [len(f) for f in found]), np.concatenate([np.empty(0, np.int64), *starts]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["check", "n"] if count else ["check", "_key", "start"])
-
-    listed = rows.where("_starts IS NOT NULL").select("_key", "text", "_starts")
-    counts = listed.mapInArrow(lambda batches: hashes(batches, True), "check long, n long").groupBy("check").agg(F.sum("n").alias("n"))
+            for key, starts, hashes in checks(batch):
+                columns = hashes, np.full(len(starts), key), starts.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["check", "_key", "start"])
+
+    listed = rows.where("_firsts IS NOT NULL").select("_key", "text", "_firsts", "_lasts")
+    counts = listed.mapInArrow(count, "check long, n long").groupBy("check").agg(F.sum("n").alias("n"))
     alone = stored(counts.where("n = 1").select("check"), "lone-windows")
     if alone.isEmpty():
-        return rows
-    places = listed.mapInArrow(lambda batches: hashes(batches, False), "check long, _key long, start long")
-    wrong = join_narrow(places, alone, "check", "left_semi").groupBy("_key").agg(F.collect_set(F.col("start").cast("int")).alias("_wrong"))
-    kept = F.when(F.col("_wrong").isNull(), F.col("_starts")).otherwise(F.array_except("_starts", "_wrong"))
-    return rows.join(wrong, "_key", "left").withColumn("_starts", kept).drop("_wrong")
+        return None
+    places = listed.mapInArrow(place, "check long, _key long, start int")
+    return join_narrow(places, alone, "check", "left_semi").groupBy("_key").agg(F.collect_set("start").alias("wrong"))
 
 
-def kept_words(text: Column, starts: Column, window_words: int) -> Column:
+def kept_words(text: Column, firsts: Column, lasts: Column, wrong: Column, window_words: int) -> Column:
     """Struct of a text's word count, its removed words, and the kept ones joined by spaces.
 
-    Every word under a window that begins at one of ``starts`` is removed.
+    Every word under a window that starts between a first and a last word is removed, but for the
+    windows that start at ``wrong`` ones.
     """
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series, wrong: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, first in zip(texts, starts):
+        for text, first, last, lone in zip(texts, firsts, lasts, wrong):
             words = (text or "").encode().split()
             kept = words
-            if first is not None and len(first):
+            if first is not None:
+                if lone is not None:
+                    first = last = np.setdiff1d(window_starts(first, last), lone)
                 edges = np.zeros(len(words) + 1, np.int64)
                 edges[first] += 1
-                edges[first + window_words] -= 1
+                edges[last + window_words] -= 1
                 kept = [*compress(words, (np.cumsum(edges[:-1]) == 0).tolist())]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    return cut(text, starts)
+    return cut(text, firsts, lasts, wrong)
 
 
 def remove_repeated_passages(
@@ -276,7 +302,10 @@ def remove_repeated_passages(
     key = F.xxhash64(id_col, text_col, F.lit(0))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), key.alias("_key"))
     found = stored(repeated_windows(rows, "_key", "text", window_words, hash_bits), "repeated-windows")
-    size = found.agg(F.sum(200 + 4 * F.size("starts"))).first()[0] or 0
-    marked = join_small(rows, found.select(F.col("doc").alias("_key"), F.col("starts").alias("_starts")), "_key", "left", size)
-    cut = kept_words(F.col("text"), F.col("_starts"), window_words).alias("_cut")
-    return confirmed(marked, window_words).select(F.col("_id").alias(id_col), cut).select(id_col, "_cut.*")
+    size = found.agg(F.sum(200 + 16 * F.size("firsts"))).first()[0] or 0
+    windows = found.select(F.col("doc").alias("_key"), F.col("firsts").alias("_firsts"), F.col("lasts").alias("_lasts"))
+    marked = join_small(rows, windows, "_key", "left", size)
+    wrong = lone_windows(marked, window_words)
+    marked = marked.withColumn("wrong", F.lit(None).cast("array<int>")) if wrong is None else marked.join(wrong, "_key", "left")
+    cut = kept_words(F.col("text"), F.col("_firsts"), F.col("_lasts"), F.col("wrong"), window_words)
+    return marked.select(F.col("_id").alias(id_col), cut.alias("_cut")).select(id_col, "_cut.*")
