@@ -92,7 +92,7 @@ def test_packing_keeps_every_limit(docs, by):
     if packed is None:
         packed = packing.pack_pieces(pieces, 100, by=by, max_attention=100**2)
     else:
-        pytest.raises(Exception, packing.pack_pieces(pieces, 50).collect)
+        pytest.raises(Exception, lambda: packing.pack_pieces(pieces, 50).collect())
     rows = packed.collect()
     assert {r["length"] for r in rows if r["piece"]} == {100}
     by_sequence = {}

@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.llm.storage import stored
+from trafficlens.llm.storage import join_narrow, stored
 from trafficlens.llm.tokens import shared_encoder, smaller
 
 MAX_TOKENS = 1024
 END_ID = 2
 #: Pieces that one task packs together; more of them leave fewer gaps.
 PIECES_TOGETHER = 20_000
-#: Working column with the group that a piece is packed in.
-GROUP = "_packing_group"
+#: Working columns: the group that a piece is packed in, and a key that tells pieces apart.
+GROUP, PIECE = "_packing_group", "_packing_piece"
 #: Weights of tokens, documents and attention cost when sequences are compared.
 WEIGHTS = (1.0, 0.01, 0.01)
 
@@ -128,11 +128,16 @@ def pack_pieces(
 
     Pieces are dealt out in turn to groups of about ``PIECES_TOGETHER`` that are
     packed on their own, so a group never outgrows a task, however many pieces are equal, and
-    wastes at most a few partly filled sequences.  ``by`` is ``"norm"`` or ``"dot"``.  An empty
+    wastes at most a few partly filled sequences.  Token ids stay where they are while only
+    lengths travel.  ``by`` is ``"norm"`` or ``"dot"``.  An empty
     table gives an empty result; a piece over any capacity is an error.
     """
     if by not in ("norm", "dot"):
         raise ValueError(f"by must be 'norm' or 'dot', not {by!r}")
+    if "ids" in pieces.columns:
+        keyed = stored(pieces.drop("sequence_id", "offset").withColumn(PIECE, F.monotonically_increasing_id()), "token-pieces")
+        placed = pack_pieces(keyed.select(PIECE, "length"), max_tokens, max_documents, max_attention, weights, by)
+        return join_narrow(keyed, stored(placed.drop("length"), "placed-pieces"), PIECE, "inner").drop(PIECE)
     pieces = stored(pieces.drop("sequence_id", "offset"), "token-pieces")
     groups = max(1, round(pieces.count() / PIECES_TOGETHER))
     capacity, weight = np.array([max_tokens, max_documents, max_attention]), np.array(weights)
