@@ -28,7 +28,11 @@ def names() -> list[str]:
 
 def sql(name: str) -> str:
     """The reference statement of one query, ready for DuckDB."""
-    text = _read(name)
+    return filled(_read(name))
+
+
+def filled(text: str) -> str:
+    """A statement with the typed logs put in for their placeholders."""
     for part in _PARTS:
         text = text.replace("{" + part + "}", "(" + _read("_" + part).strip() + ")")
     return text.strip()
