@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trafficlens import schema as S
+from trafficlens import session
 from trafficlens.operators import metrics as M
 from trafficlens.operators import models
 from trafficlens.operators.features import fit_path_index, fit_standardizer
@@ -196,3 +197,23 @@ def test_fitted_model_round_trip(spark, synthetic, scratch):
     assert all(abs(before[k] - after[k]) < 1e-12 for k in before)
     with pytest.raises(Exception):
         fitted.save(path)
+
+
+class Seen(Exception):
+    """Carries the rows per partition that an estimator was given."""
+
+
+class Recorder:
+    def __init__(self, *args, **kwargs):
+        pass
+
+    def fit(self, df):
+        raise Seen([r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()])
+
+
+def test_tree_fit_bounds_the_rows_of_a_task(synthetic, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_AT_ONCE", 500)
+    monkeypatch.setattr(models, "_estimator", Recorder)
+    with pytest.raises(Seen) as seen:
+        models.train_and_score(synthetic, models.PRESETS["error_gbt"])
+    assert max(seen.value.args[0]) <= 600
