@@ -217,3 +217,11 @@ def test_tree_fit_bounds_the_rows_of_a_task(synthetic, monkeypatch):
     with pytest.raises(Seen) as seen:
         models.train_and_score(synthetic, models.PRESETS["error_gbt"])
     assert max(seen.value.args[0]) <= 600
+
+
+def test_cluster_fit_bounds_the_rows_of_a_task(synthetic, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_AT_ONCE", 500)
+    monkeypatch.setattr(models, "KMeans", Recorder)
+    with pytest.raises(Seen) as seen:
+        models.fit_clusters(synthetic)
+    assert max(seen.value.args[0]) <= 600

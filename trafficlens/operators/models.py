@@ -284,8 +284,10 @@ def fit_clusters(typed: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 5
     kept = typed.where(F.col(S.STATUS).isNotNull() & F.col(S.LATENCY).isNotNull())
     # Spread before the join: counting the partitions of a joined table would run its shuffles.
     indexed = path_index.transform(spread_for_reuse(kept.select(S.REQUEST_ID, S.PATH, S.STATUS, S.LATENCY)))
-    scaler = fit_standardizer(indexed, CLUSTER_FEATURES)
-    vectors = indexed.withColumn("_vec", array_to_vector(scaler.features())).persist()
+    scaler = fit_standardizer(indexed, CLUSTER_FEATURES, {"rows": F.count(F.lit(1))})
+    vectors = spread_by_rows(
+        indexed.withColumn("_vec", array_to_vector(scaler.features())), scaler.extra["rows"]
+    ).persist()
     try:
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_vec", predictionCol="_raw"
