@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from trafficlens.operators import summaries
 from trafficlens.plans import catalog
 
 
@@ -39,3 +42,15 @@ def test_samples_are_the_first_rows(spark, small_tables):
     clustered = catalog.cluster_samples(spark, small_tables).collect()
     ckeys = [(r["cluster"], r["path"] is not None, r["path"] or "", r["status_code"], r["response_time_ms"]) for r in clustered]
     assert ckeys == sorted(ckeys)
+
+
+def test_listing_bounds_the_rows_a_task_sorts(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "SORTED_AT_ONCE", 100)
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 10 > 0, F.concat(F.lit("/p"), F.col("id") % 7)).alias("path"), F.col("id").alias("rank")
+    )
+    listed = summaries.order_by_keys(df, "path", "rank")
+    sizes = listed.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) <= 300
+    keys = [(r["path"] is not None, r["path"] or "", r["rank"]) for r in listed.collect()]
+    assert len(keys) == 5000 and keys == sorted(keys)

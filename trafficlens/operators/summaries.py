@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from trafficlens import schema as S
 from trafficlens.functions.columns import ERROR_STATUS, grade_expr, is_error
 
+# Rows that one task of a full listing sorts.
+SORTED_AT_ONCE = 1_000_000
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,9 +33,17 @@ def order_by_frequency(groups: DataFrame, key: str, count: str = "count") -> Dat
     return groups.orderBy(F.desc(count), F.asc_nulls_last(key))
 
 
-def order_by_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """Sort ascending by ``keys`` with NULLs first, as the windowed reports are listed."""
-    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
+def order_by_keys(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """Sort ascending by ``keys`` with NULLs first, as the windowed reports are listed.
+
+    ``rows`` is the size of ``df``, counted when not given.  It sets the number of sort
+    tasks: adaptive execution sizes them by compressed bytes, of which rows with long runs of
+    equal keys have few, so that a task would sort many times its size in memory.
+    """
+    order = [F.asc_nulls_first(k) for k in keys]
+    rows = df.count() if rows is None else rows
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // SORTED_AT_ONCE))
+    return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def select_columns(df: DataFrame, columns) -> DataFrame:
