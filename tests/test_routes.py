@@ -51,6 +51,19 @@ def test_log_folder_report(spark, scratch):
     )
 
 
+def test_log_folder_report_reads_the_lines_of_both_logs_at_once(spark, scratch, monkeypatch):
+    summed = []
+
+    def checkpoint(df, keep=reports.reliable_checkpoint):
+        summed.append(df._jdf.queryExecution().toString())
+        return keep(df)
+
+    monkeypatch.setattr(reports, "reliable_checkpoint", checkpoint)
+    report = reports.report_log_folder(spark, write_folder(scratch, FILES), "file_id")
+    scans = [plan.split("== Physical Plan ==")[1].count("FileScan csv") for plan in (*summed, report._jdf.queryExecution().toString())]
+    assert scans == [1, 0]
+
+
 def test_log_folder_without_logs_keeps_the_scalar_rows(spark, scratch):
     found = reports.report_log_folder(spark, write_folder(scratch, {"4": FILES["4"]}), "file_id").collect()
     scalars = [(log, s, None, None, None) for log in ("web_log", "request_log") for s in ("average_response_time", "error_rate")]

@@ -26,6 +26,7 @@ from trafficlens.operators.summaries import (
     error_rate,
     mean_latency,
     order_by_frequency,
+    report_from_partials,
     requests_by_grade,
     row_counts,
     traffic_report,
@@ -34,6 +35,7 @@ from trafficlens.operators.windows import windows_report
 from trafficlens.session import reliable_checkpoint, spread_for_reuse
 from trafficlens.sources.csv_logs import scan_mixed_folder
 from trafficlens.sources.parquet_store import scan_parquet, scan_partition, write_partitioned
+from trafficlens.streaming.live_summary import REQUEST_KEYS, summary_state
 
 METRIC_SCHEMA = "auc double, accuracy double, false_negatives bigint, test_rows bigint"
 MODEL_REPORT_SCHEMA = (
@@ -259,10 +261,17 @@ def report_log_folder(spark: SparkSession, folder: str, file_key: str = "source_
     that of all request logs.  Every file that is neither gives one row in section
     ``skipped_files`` with its number of lines, named by ``file_key``: its path, or a
     partition column of the folder layout.
+
+    Both reports come from sums over one scan of the lines, as opening many small files
+    takes longer than reading them.
     """
     found = scan_mixed_folder(spark, folder)
-    web = report_traffic(typed_log(found.web_log)).select(F.lit("web_log").alias("log"), "*")
-    requests = report_requests(typed_log(found.request_log)).select(F.lit("request_log").alias("log"), "*")
+    sums = reliable_checkpoint(summary_state(found.both, ("log", *REQUEST_KEYS)))
+
+    def report(log: str, with_method: bool) -> DataFrame:
+        return report_from_partials(sums.where(F.col("log") == log), with_method).select(F.lit(log).alias("log"), "*")
+
+    web, requests = report("web_log", False), report("request_log", True)
     skipped = found.skipped.select(
         F.lit(None).cast("string").alias("log"),
         F.lit("skipped_files").alias("section"),

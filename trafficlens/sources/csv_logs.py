@@ -142,11 +142,14 @@ def scan_log_csv(spark: SparkSession, path: str, fields) -> DataFrame:
 class MixedLogs:
     """The logs found in one folder, as text, and the files that are neither log.
 
-    ``skipped`` has the partition columns, ``source_file`` and ``lines``.
+    ``both`` has the lines of both logs in one scan, with ``log`` naming theirs: a web log's
+    lines have no ``method``, a request log's no ``user_id``.  ``skipped`` has the partition
+    columns, ``source_file`` and ``lines``.
     """
 
     web_log: DataFrame
     request_log: DataFrame
+    both: DataFrame
     skipped: DataFrame
 
 
@@ -154,7 +157,7 @@ def scan_mixed_folder(spark: SparkSession, path: str) -> MixedLogs:
     """Read a folder that mixes web logs, request logs and other files.
 
     Each file's first line decides what it is; lines are parsed as by :func:`scan_log_csv`.
-    One scan finds the first lines, and each log is another scan.  No line is stored.
+    One scan finds the first lines, and each log, or both at once, is another scan.  No line is stored.
     """
     lines, partition_cols = _placed_lines(spark, path)
     first_line = F.min_by("_line", F.when(F.col("_start") == 0, F.col("_pos")))
@@ -173,13 +176,22 @@ def scan_mixed_folder(spark: SparkSession, path: str) -> MixedLogs:
     if size["blank"]:
         data = data.unionByName(lines.where(blank).select("_line", "source_file"))
 
-    def log(fields) -> DataFrame:
-        own = files.where(F.col("_header") == ",".join(fields)).select(*partition_cols, "source_file")
-        return _parsed(join_small(data, own, "source_file", "inner", size["n"] * 256), [*partition_cols, "source_file"], fields)
+    is_web, is_request = (F.col("_header") == ",".join(f) for f in (S.WEB_LOG_FIELDS, S.REQUEST_LOG_FIELDS))
 
-    known = F.col("_header").isin(",".join(S.WEB_LOG_FIELDS), ",".join(S.REQUEST_LOG_FIELDS))
-    skipped = files.where(~known).select(*partition_cols, "source_file", "lines")
-    return MixedLogs(log(S.WEB_LOG_FIELDS), log(S.REQUEST_LOG_FIELDS), skipped)
+    def log(wanted, fields, *extra) -> DataFrame:
+        own = files.where(wanted).select(*partition_cols, "source_file", *extra)
+        return _parsed(join_small(data, own, "source_file", "inner", size["n"] * 256), own.columns, fields)
+
+    name = F.when(is_web, F.lit("web_log")).otherwise(F.lit("request_log")).alias("log")
+    # The logs differ in their second field only.
+    both = log(is_web | is_request, S.WEB_LOG_FIELDS, name).withColumns(
+        {
+            S.METHOD: F.when(F.col("log") == "request_log", F.col(S.USER_ID)),
+            S.USER_ID: F.when(F.col("log") == "web_log", F.col(S.USER_ID)),
+        }
+    )
+    skipped = files.where(~(is_web | is_request)).select(*partition_cols, "source_file", "lines")
+    return MixedLogs(log(is_web, S.WEB_LOG_FIELDS), log(is_request, S.REQUEST_LOG_FIELDS), both, skipped)
 
 
 def scan_web_log_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -37,9 +37,9 @@ REQUEST_KEYS = (S.METHOD, S.PATH, S.STATUS)
 WEB_KEYS = (S.PATH, S.STATUS)
 
 
-def summary_state(text_stream: DataFrame, keys) -> DataFrame:
-    """Running sums per key from a stream of raw (all-text) log rows."""
-    partials = partial_counts(typed_log(text_stream), list(keys))
+def summary_state(text: DataFrame, keys) -> DataFrame:
+    """Sums per key from raw (all-text) log rows; running sums when they are a stream."""
+    partials = partial_counts(typed_log(text), list(keys))
     return partials.groupBy(*keys).agg(
         F.sum("_count").alias("_count"),
         F.sum("_lat_sum").alias("_lat_sum"),
